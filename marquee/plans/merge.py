@@ -25,6 +25,7 @@ from marquee.operators.ratings import (
     summary_from_sums,
 )
 from marquee.sources import files
+from marquee.sources.paths import path_exists
 
 
 class GoldStore:
@@ -40,12 +41,9 @@ class GoldStore:
         return f"{self.root}/ledger"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("batch_id string, version int").parquet(self._ledger)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], "batch_id string, version int")
-            raise
+        if not path_exists(self.spark, self._ledger):
+            return self.spark.createDataFrame([], "batch_id string, version int")
+        return self.spark.read.schema("batch_id string, version int").parquet(self._ledger)
 
     def _state(self) -> tuple[int | None, set[str]]:
         # The ledger has one row per applied batch, so it stays small.

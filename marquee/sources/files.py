@@ -7,13 +7,13 @@ large table is written by all tasks in parallel.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions import coerce_year, format_genre_list, nan_to_null, parse_genre_list
+from marquee.sources.paths import path_exists
 
 # CSV options that keep values exactly: inner quotes doubled rather than
 # backslash-escaped, no trimming, quoted line breaks, '' distinct from null.
@@ -47,10 +47,6 @@ def require_columns(df: DataFrame, names) -> DataFrame:
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
-def _is_missing_path(exc: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in (exc.getCondition() or "") or "Path does not exist" in str(exc)
-
-
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -68,16 +64,14 @@ def scan_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return require_columns(raw, ("movieId", "title", "genres"))
 
 
-def scan_or_empty(spark: SparkSession, reader, schema: T.StructType) -> DataFrame:
-    """Run `reader()`; a missing path or missing columns give no rows."""
+def scan_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType) -> DataFrame:
+    """`reader(spark, path)`, or no rows when the path or a column is missing."""
+    if not path_exists(spark, path):
+        return empty_table(spark, schema)
     try:
-        return reader()
+        return reader(spark, path)
     except MissingColumnsError:
         return empty_table(spark, schema)
-    except AnalysisException as exc:
-        if _is_missing_path(exc):
-            return empty_table(spark, schema)
-        raise
 
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

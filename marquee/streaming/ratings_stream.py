@@ -48,7 +48,7 @@ def stream_movie_analytics(spark: SparkSession, movies: DataFrame, source: DataF
             .select(*GOLD_COLUMNS)
         previous = gold_table.latest()
         if previous is not None and previous >= batch_id:
-            previous = gold_table._latest_before(batch_id)
+            previous = gold_table.latest_before(batch_id)
         gold = updated
         if previous is not None:
             gold = gold_table.read(previous).join(changed.select("movieId"), "movieId",

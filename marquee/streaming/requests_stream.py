@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.operators.lookups import ANSWER_COLUMNS, answer_requests
+from marquee.sources.paths import path_exists
 from marquee.streaming.sources import run, stream_table
 
 
@@ -37,12 +38,9 @@ def stream_answer_requests(spark: SparkSession, movies_path: str, gold_path: str
     run(source.writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/answers"),
         available_now)
-    try:
-        return spark.read.parquet(root).select(*ANSWER_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], _answer_schema())
-        raise
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], _answer_schema())
+    return spark.read.parquet(root).select(*ANSWER_COLUMNS)
 
 
 def _answer_schema() -> str:

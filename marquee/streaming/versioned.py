@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+from marquee.sources.paths import path_exists
 
 
 class VersionedTable:
@@ -28,13 +26,10 @@ class VersionedTable:
         return f"{self.path}/_commits"
 
     def latest(self) -> int | None:
-        try:
-            value = self.spark.read.schema("batch_id bigint").parquet(self._commits()) \
-                .agg(F.max("batch_id")).first()[0]
-        except Exception as exc:
-            if _missing(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self._commits()):
+            return None
+        value = self.spark.read.schema("batch_id bigint").parquet(self._commits()) \
+            .agg(F.max("batch_id")).first()[0]
         return None if value is None else int(value)
 
     def read(self, batch_id: int | None = None) -> DataFrame | None:
@@ -54,14 +49,14 @@ class VersionedTable:
         previous = self.latest()
         if previous is not None and previous >= batch_id:
             # A replay of an already committed batch: find the table it built on.
-            previous = self._latest_before(batch_id)
+            previous = self.latest_before(batch_id)
         merged = changed
         if previous is not None:
             merged = self.read(previous).join(changed.select(key), key, "left_anti") \
                 .unionByName(changed)
         self.write(merged, batch_id)
 
-    def _latest_before(self, batch_id: int) -> int | None:
+    def latest_before(self, batch_id: int) -> int | None:
         value = self.spark.read.schema("batch_id bigint").parquet(self._commits()) \
             .where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         return None if value is None else int(value)
