@@ -13,12 +13,15 @@ import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.functions import format_genre_list, lower_genre, parse_top_n
 from marquee.operators.catalog import explode_genres
-from marquee.operators.numbering import WINDOW_LIMIT_THRESHOLD, number_within
+from marquee.operators.numbering import (
+    WINDOW_LIMIT_THRESHOLD,
+    number_for_draws,
+    number_within,
+)
 from marquee.operators.ratings import filter_highly_rated
 
 
@@ -28,11 +31,9 @@ def recent_order() -> list[Column]:
             F.col("title").asc(), F.col("genre").asc()]
 
 
-def pool_order() -> list[Column]:
-    """A total order of recommendation candidates, used to number them."""
-    return [F.col(c).asc_nulls_first() for c in
-            ("movieId", "title", "year", "genre", "pos", "average_rating",
-             "num_ratings", "genres_text")]
+# Columns that tell recommendation candidates apart, used to number them.
+DRAW_COLUMNS = ("movieId", "title", "year", "genre", "pos", "average_rating",
+                "num_ratings", "genres_text")
 
 
 TOP_COLUMNS = ("rank", "movieId", "title", "year", "genre")
@@ -160,18 +161,24 @@ def top_by_genre_batch(movies: DataFrame, requests: DataFrame) -> DataFrame:
 def recommend_candidates(pool: DataFrame) -> DataFrame:
     """Candidates of every possible draw, keyed by genre_key.
 
-    Each matching genre element of a pool row is one candidate under its
-    lower-cased key ('' is never a key); each pool row is also one candidate
-    under the null key, the "any genre" draw.
+    Each genre element of a pool row is one candidate under its lower-cased
+    key ('' is never a key); each pool row is also one candidate under the
+    null key, the "any genre" draw.  One explode of each pool row produces
+    both kinds, so the pool is read once.
     """
-    base = pool.select("movieId", "title", "year", "average_rating", "num_ratings",
-                       format_genre_list("genres").alias("genres_text"), "genres")
-    by_genre = base.select("*", F.posexplode("genres").alias("pos", "genre")) \
-        .withColumn("genre_key", lower_genre("genre")) \
-        .where(F.col("genre_key") != "")
-    any_genre = base.select("*", _typed_null("pos", "int"), _typed_null("genre", "string"),
-                            _typed_null("genre_key", "string"))
-    return by_genre.unionByName(any_genre).drop("genres")
+    elements = F.concat(
+        F.transform("genres", lambda g, i: F.struct(g.alias("genre"), i.alias("pos"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("genre"),
+                         F.lit(None).cast("int").alias("pos"))))
+    exploded = pool.select(
+        "movieId", "title", "year", "average_rating", "num_ratings",
+        format_genre_list("genres").alias("genres_text"),
+        F.explode(elements).alias("e"))
+    return exploded.select(
+        "movieId", "title", "year", "average_rating", "num_ratings", "genres_text",
+        F.col("e.pos").alias("pos"), F.col("e.genre").alias("genre"),
+        lower_genre("e.genre").alias("genre_key")) \
+        .where(F.col("genre_key").isNull() | (F.col("genre_key") != ""))
 
 
 def recommend_pool_by_genre(pool: DataFrame) -> DataFrame:
@@ -184,20 +191,20 @@ def _draw(keys: DataFrame, key_col: str, salt: Column, pool: DataFrame, seed: in
           ) -> DataFrame:
     """For each row of `keys`, one candidate drawn uniformly from its key.
 
-    The draw position is pmod(xxhash64(seed, salt), n) + 1 among the n
-    candidates numbered in pool_order(), so it depends only on the seed, the
+    Candidates of a key are numbered 1..n (number_for_draws: a fixed order
+    that depends only on their values); the draw is position
+    pmod(xxhash64(seed, salt), n) + 1, so it depends only on the seed, the
     salt and the candidates, not on partitioning.  The pick is an equi-join
-    on (key, position).  Rows whose key has no candidate get null columns.
+    on (key, position), never a pairing of rows with whole pools.  Rows whose
+    key has no candidate get null columns.
     """
     cands = recommend_candidates(pool)
-    counts = cands.groupBy("genre_key").agg(F.count(F.lit(1)).alias("_n"))
-    numbered = number_within(cands, ["genre_key"], pool_order(), name="_pick")
-    with_n = keys.join(counts, keys[key_col].eqNullSafe(counts["genre_key"]), "left") \
-        .drop(counts["genre_key"])
+    numbered, sizes = number_for_draws(cands, ["genre_key"], DRAW_COLUMNS, name="_pick")
+    with_n = keys.join(sizes, keys[key_col].eqNullSafe(sizes["genre_key"]), "left") \
+        .drop(sizes["genre_key"])
     picks = with_n.withColumn(
         "_pick", F.when(F.col("_n") > 0,
-                        (F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), salt),
-                                F.col("_n")) + 1).cast("int")))
+                        F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), salt), F.col("_n")) + 1))
     cond = picks[key_col].eqNullSafe(numbered["genre_key"]) & (picks["_pick"] == numbered["_pick"])
     return picks.join(numbered, cond, "left").drop(numbered["genre_key"]) \
         .drop(numbered["_pick"])
@@ -239,11 +246,9 @@ def recommend(spark: SparkSession, gold: DataFrame, genre: str | None = None,
     genres is the matching element, or without a genre the whole list as
     text ['A', 'B'].  Without a seed the draw differs from call to call.
     """
-    request = spark.createDataFrame(
-        [(0, "recommend", genre)],
-        T.StructType([T.StructField("request_id", T.LongType()),
-                      T.StructField("endpoint", T.StringType()),
-                      T.StructField("genre", T.StringType())]))
+    request = spark.range(1).select(
+        F.col("id").alias("request_id"), F.lit("recommend").alias("endpoint"),
+        F.lit(genre).cast("string").alias("genre"))
     pool = filter_highly_rated(gold)
     drawn = _draw(_recommend_keys(request), "_key", F.col("request_id"), pool, _seed(seed))
     return drawn.where(F.col("movieId").isNotNull()).select(

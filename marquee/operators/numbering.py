@@ -77,3 +77,44 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         numbered = numbered.where(F.col(name) <= bound)
     return numbered.drop("_part", "_idx", "_span_part", "_first", "_before",
                          *[f"_span_{k}" for k in keys])
+
+
+# Hash buckets per key for draw numbering; a constant, so that numbers do not
+# depend on the cluster or on partitioning.
+DRAW_BUCKETS = 1024
+
+
+def number_for_draws(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                     name: str = "draw", buckets: int = DRAW_BUCKETS
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Number each key group's rows 1..n in a fixed order, for random draws.
+
+    The order is (bucket, columns) with bucket = pmod(xxhash64(columns),
+    buckets): a function of the rows' values only, so the same rows get the
+    same numbers on any cluster.  Each window partition is one (key, bucket)
+    pair, about 1/buckets of a key, so a popular key is spread over many
+    tasks; bucket offsets come from a table of at most `buckets` rows per
+    key.  Nothing is sampled or checkpointed.
+
+    Returns (numbered rows, sizes) where sizes has one row per key with the
+    column `_n`, the number of rows of that key.
+    """
+    keys = list(keys)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets))
+    with_bucket = df.withColumn("_bucket", bucket)
+    sizes = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
+                           F.col("_bucket").alias("_o_bucket"),
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(*keys, "_bucket").orderBy(
+        *[F.col(c).asc_nulls_first() for c in columns])
+    numbered = with_bucket.withColumn("_local", F.row_number().over(local))
+    cond = [numbered["_bucket"] == offsets["_o_bucket"]]
+    cond += [numbered[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    out = numbered.join(offsets, cond, "inner").withColumn(
+        name, (F.col("_local") + F.col("_offset")).cast("long"))
+    out = out.drop("_bucket", "_local", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys])
+    totals = sizes.groupBy(*keys).agg(F.sum("_size").alias("_n"))
+    return out, totals

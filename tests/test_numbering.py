@@ -54,3 +54,22 @@ def test_global_numbering(spark, skewed):
 def test_zero_bound_returns_nothing(spark, skewed):
     _, df = skewed
     assert number_within(df, ["key"], [F.col("value")], bound=0).count() == 0
+
+
+def test_draw_numbering_is_a_bijection_per_key(spark, skewed):
+    from marquee.operators.numbering import number_for_draws
+
+    rows, df = skewed
+    numbered, sizes = number_for_draws(df, ["key"], ["value", "tag"], buckets=16)
+    got = numbered.collect()
+    per_key = {}
+    for r in got:
+        per_key.setdefault(r["key"], []).append(r["draw"])
+    expected = {}
+    for key, _, _ in rows:
+        expected[key] = expected.get(key, 0) + 1
+    assert {k: sorted(v) for k, v in per_key.items()} == \
+        {k: list(range(1, n + 1)) for k, n in expected.items()}
+    assert {r["key"]: r["_n"] for r in sizes.collect()} == expected
+    again = number_for_draws(df.repartition(5), ["key"], ["value", "tag"], buckets=16)[0]
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got), key=repr)
