@@ -102,9 +102,9 @@ def parse_top_requests(requests: DataFrame) -> DataFrame:
         F.when(invalid, F.lit(INVALID)).alias("status"))
 
 
-def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bool
-                         ) -> tuple[DataFrame, DataFrame]:
-    """(statuses, answers) of parsed top_by_genre requests."""
+def _top_statuses(movies: DataFrame, parsed: DataFrame, catalog_empty: bool
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(statuses with _keep, candidates of the requested genres)."""
     valid_keys = parsed.where(F.col("status").isNull()).select("genre_key").distinct()
     cands = genre_candidates(movies).join(valid_keys, "genre_key", "left_semi")
     counts = cands.groupBy("genre_key").agg(F.count(F.lit(1)).alias("_matches"))
@@ -118,6 +118,13 @@ def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bo
     statuses = parsed.join(counts, "genre_key", "left").select(
         "request_id", "genre_key", status.alias("status"),
         F.when(status == OK, keep).otherwise(F.lit(0)).cast("bigint").alias("_keep"))
+    return statuses, cands
+
+
+def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bool
+                         ) -> DataFrame:
+    """Answer rows of parsed top_by_genre requests."""
+    statuses, cands = _top_statuses(movies, parsed, catalog_empty)
 
     # Positions are needed only up to the largest kept count; a small bound
     # takes the windowed path with a partial per-genre limit.
@@ -137,7 +144,7 @@ def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bo
         "request_id", "status", _typed_null("rank", "int"), _typed_null("movieId", "bigint"),
         _typed_null("title", "string"), _typed_null("year", "int"),
         _typed_null("genre", "string"))
-    return statuses.select("request_id", "status"), found.unionByName(empty)
+    return found.unionByName(empty)
 
 
 def top_by_genre_batch(movies: DataFrame, requests: DataFrame) -> DataFrame:
@@ -149,9 +156,7 @@ def top_by_genre_batch(movies: DataFrame, requests: DataFrame) -> DataFrame:
     Runs two small actions: whether the catalog is empty, and the largest
     number of entries any request keeps.
     """
-    _, answers = _answer_top_requests(movies, parse_top_requests(requests),
-                                      movies.isEmpty())
-    return answers
+    return _answer_top_requests(movies, parse_top_requests(requests), movies.isEmpty())
 
 
 # --------------------------------------------------------------------------
@@ -288,6 +293,28 @@ def answer_requests(movies: DataFrame, gold: DataFrame, requests: DataFrame,
     return tops.unionByName(recs)
 
 
+def request_statuses(movies: DataFrame, gold: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request: request_id, endpoint, status.
+
+    The status each request gets in the answers, computed from match and
+    candidate counts alone, without ranking or drawing anything.
+    """
+    top, _ = _top_statuses(movies, parse_top_requests(requests), movies.isEmpty())
+    keys = _recommend_keys(requests)
+    sizes = recommend_pool_by_genre(filter_highly_rated(gold))
+    rec = keys.join(sizes, keys["_key"].eqNullSafe(sizes["genre_key"]), "left").select(
+        "request_id",
+        F.when(F.col("num_candidates") > 0, F.lit(OK)).otherwise(F.lit(NO_MATCH))
+        .alias("status"))
+    return top.select("request_id", F.lit("top_by_genre").alias("endpoint"), "status") \
+        .unionByName(rec.select("request_id", F.lit("recommend").alias("endpoint"), "status"))
+
+
+def count_request_statuses(statuses: DataFrame) -> DataFrame:
+    """Requests per endpoint and status, from one-row-per-request statuses."""
+    return statuses.groupBy("endpoint", "status").agg(F.count(F.lit(1)).alias("num_requests"))
+
+
 def request_status_counts(answers: DataFrame) -> DataFrame:
     """Requests per endpoint and status, from an answers table.
 

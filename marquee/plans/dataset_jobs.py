@@ -202,7 +202,15 @@ def answer_request_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def request_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.request_status_counts(answer_request_log(spark, base_dir))
+    """Requests per endpoint and status, as the request log job answers them.
+
+    Statuses depend only on match and candidate counts, so they are computed
+    without ranking or drawing (lookups.request_statuses).
+    """
+    movies = _movies(spark, base_dir)
+    gold = ratings.movie_analytics(movies, tables.raw_ratings(spark, base_dir))
+    return lookups.count_request_statuses(
+        lookups.request_statuses(movies, gold, tables.query_requests(spark, base_dir)))
 
 
 # Streams --------------------------------------------------------------------------

@@ -151,3 +151,18 @@ def test_top_by_every_genre(movies):
     keys = Counter(r["genre_key"] for r in got)
     assert keys == {"drama": 2, "comedy": 2, " drama": 1, "dram": 1}
     assert all(r["genre_key"] != "" for r in got)
+
+
+def test_statuses_agree_with_answers(spark, movies, gold):
+    requests = spark.createDataFrame(
+        [(i, "top_by_genre" if i % 3 else "recommend", g, n) for i, (g, n) in enumerate(
+            [("drama", "2"), ("x", None), ("drama", None), ("", "2"), (None, "x"),
+             ("comedy", "-9"), ("Polka", None), ("COMEDY", "0"), ("drama", "1")])],
+        "request_id long, endpoint string, genre string, top_n string")
+    from_answers = {(r["endpoint"], r["status"]): r["num_requests"] for r in
+                    lookups.request_status_counts(
+                        lookups.answer_requests(movies, gold, requests, seed=2)).collect()}
+    direct = {(r["endpoint"], r["status"]): r["num_requests"] for r in
+              lookups.count_request_statuses(
+                  lookups.request_statuses(movies, gold, requests)).collect()}
+    assert direct == from_answers
