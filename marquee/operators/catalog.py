@@ -9,6 +9,7 @@ from marquee import schemas
 from marquee.functions import (
     cast_movie_id,
     extract_year,
+    lower_genre,
     split_genres,
     strip_title,
     try_movie_id,
@@ -63,15 +64,23 @@ def _genre_tokens(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(split_genres("genres")).alias("genre"))
 
 
+def drop_placeholder_genre(genres: DataFrame, column: str = "genre") -> DataFrame:
+    """Drop rows whose genre is exactly the placeholder '(no genres listed)'."""
+    return genres.where(F.col(column) != schemas.NO_GENRES)
+
+
+def filter_genre(entries: DataFrame, genre: str, column: str = "genre") -> DataFrame:
+    """Entries whose genre matches `genre` after lower-casing both; no trimming."""
+    return entries.where(lower_genre(column) == lower_genre(F.lit(genre)))
+
+
 def unique_genres(raw: DataFrame) -> DataFrame:
     """Distinct genre tokens, exact comparison, without the placeholder.
 
     position is the 1-based place in ascending code-point order.  Reads only
     the genres column and aggregates map-side before the shuffle.
     """
-    vocabulary = (_genre_tokens(raw)
-                  .where(F.col("genre") != schemas.NO_GENRES)
-                  .distinct())
+    vocabulary = drop_placeholder_genre(_genre_tokens(raw)).distinct()
     return number_within(vocabulary, [], [F.col("genre").asc()], name="position") \
         .select("genre", "position")
 
@@ -91,6 +100,11 @@ def rank_top_genres(counts: DataFrame, k: int = schemas.TOP_GENRES) -> DataFrame
             .select("genre", "num_movies", "rank"))
 
 
+def sort_counts_ascending(top: DataFrame) -> DataFrame:
+    """Top genres in chart order: ascending count, i.e. descending rank."""
+    return top.orderBy(F.col("num_movies").asc(), F.col("rank").desc())
+
+
 def genre_distribution(movies: DataFrame, k: int = schemas.TOP_GENRES) -> DataFrame:
     """The table behind the genre chart: top k genres with counts and rank."""
     return rank_top_genres(genre_counts(movies), k)

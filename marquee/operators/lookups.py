@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions import format_genre_list, lower_genre, parse_top_n
-from marquee.operators.catalog import explode_genres
+from marquee.operators.catalog import explode_genres, filter_genre
 from marquee.operators.numbering import (
     WINDOW_LIMIT_THRESHOLD,
     number_for_draws,
@@ -69,11 +69,18 @@ def top_by_genre(movies: DataFrame, genre: str, top_n: int = schemas.DEFAULT_TOP
     """
     if genre is None or genre == "":
         raise ValueError("a non-empty genre is required")
-    top_n = int(top_n)
-    matches = genre_candidates(movies).where(
-        F.col("genre_key") == lower_genre(F.lit(genre)))
-    keep = top_n if top_n >= 0 else max(matches.count() + top_n, 0)
-    return number_within(matches, [], recent_order(), bound=keep).select(*TOP_COLUMNS)
+    matches = filter_genre(explode_genres(movies), genre)
+    return head_n(matches, recent_order(), int(top_n)).select(*TOP_COLUMNS)
+
+
+def head_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
+    """The first n rows in `order`, numbered 1..; a negative n drops the last |n|.
+
+    A non-negative n is a top-n (each task keeps n rows before the merge);
+    a negative n counts the rows first (one action).
+    """
+    keep = n if n >= 0 else max(df.count() + n, 0)
+    return number_within(df, [], order, name=name, bound=keep)
 
 
 def top_by_every_genre(movies: DataFrame, top_n: int = schemas.DEFAULT_TOP_N) -> DataFrame:

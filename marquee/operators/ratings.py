@@ -56,13 +56,19 @@ def join_movie_ratings(movies: DataFrame, summary: DataFrame) -> DataFrame:
     return movies.join(summary, "movieId", "inner").select(*GOLD_COLUMNS)
 
 
+def filter_min_ratings(summary: DataFrame,
+                      min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD) -> DataFrame:
+    """Keep movies with strictly more than `min_ratings` counted ratings."""
+    return summary.where(F.col("num_ratings") > min_ratings)
+
+
 def gold_from_summary(movies: DataFrame, summary: DataFrame,
                       min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD) -> DataFrame:
     """Filter the summary to num_ratings > min_ratings, join, round the mean.
 
     The count filter runs on the aggregated side before the join.
     """
-    kept = summary.where(F.col("num_ratings") > min_ratings)
+    kept = filter_min_ratings(summary, min_ratings)
     return join_movie_ratings(movies, kept).withColumn(
         "average_rating", round_rating("average_rating"))
 

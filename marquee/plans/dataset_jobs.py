@@ -93,7 +93,7 @@ def genre_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_folder(spark, "reports") + "/figures/genre_distribution.svg"
     # At most ten rows reach the driver.
     rows = [(r["genre"], r["num_movies"])
-            for r in table.orderBy(F.col("num_movies").asc(), F.col("rank").desc()).collect()]
+            for r in catalog.sort_counts_ascending(table).collect()]
     write_text_file(spark, path, bar_chart_svg(rows))
     return table.withColumn("chart_path", F.lit(path))
 
