@@ -116,3 +116,25 @@ def test_replayed_batch_gives_same_table(spark, tmp_path):
     table.upsert(change, "k", 1)
     table.upsert(change, "k", 1)  # the same micro-batch run again
     assert rows(table.read()) == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_bad_id_stops_the_stream_before_it_is_written(spark, tmp_path):
+    import pyarrow as pa
+
+    inbox, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(inbox)
+
+    def arrive(name, rows):
+        table = pa.table({k: [r[i] for r in rows]
+                          for i, k in enumerate(["movieId", "title", "genres"])})
+        pq.write_table(table, os.path.join(inbox, name))
+
+    arrive("a.parquet", [("1", "A (2000)", "Drama"), ("2", "B", "Comedy")])
+    source = catalog_stream.raw_catalog_stream(spark, inbox, max_files_per_trigger=1)
+    movies, _ = catalog_stream.stream_ingest_catalog(spark, source, out, ckpt)
+    assert movies.count() == 2
+    arrive("b.parquet", [("3", "C", "War"), ("x3", "D", "War")])
+    source = catalog_stream.raw_catalog_stream(spark, inbox, max_files_per_trigger=1)
+    with pytest.raises(Exception, match="not integer text"):
+        catalog_stream.stream_ingest_catalog(spark, source, out, ckpt)
+    assert sorted(r["movieId"] for r in spark.read.parquet(out + "/movies").collect()) == [1, 2]
