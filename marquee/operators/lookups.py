@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -251,6 +251,29 @@ def recommend_batch(gold: DataFrame, requests: DataFrame, seed: int | None = Non
         "movieId", "title", "year", "genre", "average_rating", "num_ratings")
 
 
+def _weighted_candidates(pool: DataFrame) -> DataFrame:
+    """Distinct candidates with their multiplicity `_w` (partial aggregation
+    absorbs repeated rows before the shuffle)."""
+    return recommend_candidates(pool).groupBy("genre_key", *DRAW_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_w"))
+
+
+def draw_score(seed) -> Column:
+    """Exponential race key -ln(U)/w with U uniform in (0, 1) from a hash.
+
+    `seed` is an integer or a BIGINT column; `_w` is the candidate's weight.
+
+    The smallest key over a set of candidates is candidate i with
+    probability w_i / sum(w): a weighted uniform draw that needs only a
+    minimum, so each task keeps one row per group before any shuffle.
+    """
+    seed_col = seed if isinstance(seed, Column) else F.lit(seed).cast("bigint")
+    unit = (F.pmod(F.xxhash64(seed_col, F.col("genre_key"),
+                              *[F.col(c) for c in DRAW_COLUMNS]),
+                   F.lit(2**53)).cast("double") + 0.5) / float(2**53)
+    return -F.log(unit) / F.col("_w")
+
+
 def recommend(spark: SparkSession, gold: DataFrame, genre: str | None = None,
               seed: int | None = None) -> DataFrame:
     """One random highly rated title, optionally of `genre`; no row if none.
@@ -258,24 +281,34 @@ def recommend(spark: SparkSession, gold: DataFrame, genre: str | None = None,
     genres is the matching element, or without a genre the whole list as
     text ['A', 'B'].  Without a seed the draw differs from call to call.
     """
-    request = spark.range(1).select(
-        F.col("id").alias("request_id"), F.lit("recommend").alias("endpoint"),
-        F.lit(genre).cast("string").alias("genre"))
-    pool = filter_highly_rated(gold)
-    drawn = _draw(_recommend_keys(request), "_key", F.col("request_id"), pool, _seed(seed))
-    return drawn.where(F.col("movieId").isNotNull()).select(
+    key = None if genre is None or genre == "" else genre
+    cands = _weighted_candidates(filter_highly_rated(gold))
+    if key is None:
+        cands = cands.where(F.col("genre_key").isNull())
+    else:
+        cands = cands.where(F.col("genre_key") == lower_genre(F.lit(key)))
+    picked = cands.withColumn("_score", draw_score(_seed(seed))) \
+        .orderBy("_score", *DRAW_COLUMNS).limit(1)
+    return picked.select(
         "movieId", "title", "year",
         F.coalesce(F.col("genre"), F.col("genres_text")).alias("genres"),
         "average_rating", "num_ratings")
 
 
 def recommend_every_genre(gold: DataFrame, seed: int | None = None) -> DataFrame:
-    """One repeatable random pick per lower-cased genre key, and one for any."""
-    pool = filter_highly_rated(gold)
-    keys = recommend_candidates(pool).select(F.col("genre_key").alias("_key")).distinct()
-    drawn = _draw(keys, "_key", F.col("_key"), pool, _seed(seed))
-    return drawn.select(F.col("_key").alias("genre_key"), "movieId", "title", "year",
-                        "genre", "average_rating", "num_ratings")
+    """One repeatable random pick per lower-cased genre key, and one for any.
+
+    Each candidate gets an exponential race key from (seed, key, candidate);
+    the per-key minimum is found with a per-key limit of one, kept in every
+    task before the shuffle, so a popular genre is never gathered.
+    """
+    cands = _weighted_candidates(filter_highly_rated(gold)) \
+        .withColumn("_score", draw_score(_seed(seed)))
+    first = Window.partitionBy("genre_key").orderBy(
+        "_score", *[F.col(c).asc_nulls_first() for c in DRAW_COLUMNS])
+    return cands.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1) \
+        .select("genre_key", "movieId", "title", "year", "genre", "average_rating",
+                "num_ratings")
 
 
 # --------------------------------------------------------------------------

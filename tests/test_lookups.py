@@ -166,3 +166,37 @@ def test_statuses_agree_with_answers(spark, movies, gold):
               lookups.count_request_statuses(
                   lookups.request_statuses(movies, gold, requests)).collect()}
     assert direct == from_answers
+
+
+def test_single_draws_pick_candidates(spark, gold):
+    picks = {lookups.recommend(spark, gold, "drama", seed=s).first()["movieId"]
+             for s in range(6)}
+    assert picks <= {1, 2}
+    assert lookups.recommend(spark, gold, None, seed=4).count() == 1
+
+
+def test_race_keys_draw_in_proportion_to_weight(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Four made-up candidates of one key with weights 1, 1, 2 and 4.
+    cands = spark.createDataFrame(
+        [(i, "t", 2000, "g", 0, 4.5, 60, "['g']", w) for i, w in enumerate([1, 1, 2, 4])],
+        "movieId long, title string, year int, genre string, pos int, "
+        "average_rating double, num_ratings long, genres_text string, _w long") \
+        .withColumn("genre_key", F.lit("g"))
+    scored = cands.withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(3999)))) \
+        .withColumn("_s", lookups.draw_score(F.col("seed").cast("bigint")))
+    first = Window.partitionBy("seed").orderBy("_s")
+    wins = {r["movieId"]: r["count"] for r in
+            scored.withColumn("_n", F.row_number().over(first)).where("_n = 1")
+            .groupBy("movieId").count().collect()}
+    for movie, weight in enumerate([1, 1, 2, 4]):
+        assert abs(wins[movie] / 4000 - weight / 8) < 0.03, wins
+
+
+def test_every_genre_pick_per_key(spark, gold):
+    got = {r["genre_key"]: (r["movieId"], r["genre"]) for r in
+           lookups.recommend_every_genre(gold, seed=11).collect()}
+    assert got["drama"] in {(1, "Drama"), (2, "Drama"), (2, "drama")}
+    assert got["comedy"] in {(1, "Comedy"), (3, "Comedy")}
