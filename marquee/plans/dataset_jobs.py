@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import catalog, lookups, ratings
 from marquee.plans import layers, merge, service
-from marquee.plans.chart import bar_chart_svg, write_text_file
 from marquee.session import work_folder
 from marquee.sources import files, tables
 from marquee.streaming import catalog_stream, ratings_stream, requests_stream
@@ -53,7 +52,11 @@ def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.unique_genres(tables.raw_movies(spark, base_dir))
+    """The genre vocabulary, also written as sorted text, one value per line."""
+    vocabulary = catalog.unique_genres(tables.raw_movies(spark, base_dir))
+    files.write_sorted_text(vocabulary, "genre",
+                            work_folder(spark, "vocabulary") + "/unique_genres.txt")
+    return vocabulary
 
 
 def genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +64,14 @@ def genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return catalog.genre_distribution(_movies(spark, base_dir))
+    """The top-ten genre table, written in chart order; skipped for an empty
+    catalog."""
+    movies = _movies(spark, base_dir)
+    table = catalog.genre_distribution(movies)
+    if movies.isEmpty():
+        return table
+    return layers.write_report_table(spark, table, work_folder(spark, "reports")
+                                     + "/genre_distribution.csv")
 
 
 def approx_top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,10 +101,7 @@ def genre_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw the top-ten genre chart as SVG; returns its table and file path."""
     table = catalog.genre_distribution(_movies(spark, base_dir))
     path = work_folder(spark, "reports") + "/figures/genre_distribution.svg"
-    # At most ten rows reach the driver.
-    rows = [(r["genre"], r["num_movies"])
-            for r in catalog.sort_counts_ascending(table).collect()]
-    write_text_file(spark, path, bar_chart_svg(rows))
+    layers.write_report_chart(spark, table, path)
     return table.withColumn("chart_path", F.lit(path))
 
 
@@ -110,7 +117,13 @@ def join_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _gold(spark, base_dir)
+    """The gold job: the cleaned catalog is stored in the processed layer,
+    then read back with its declared types, joined with the rating
+    summaries, and written as Parquet and CSV; returns the stored gold."""
+    root = work_folder(spark, "gold")
+    files.write_parquet(_movies(spark, base_dir), layers.Layout(root).movies)
+    gold, _ = layers.build_gold(spark, root, tables.raw_ratings(spark, base_dir))
+    return gold
 
 
 def filter_highly_rated(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Column functions on hand-made edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.functions import (
     cast_movie_id,
