@@ -3,15 +3,18 @@
 * most recent titles of a genre (ratings play no part);
 * one random highly rated title, optionally of a genre.
 
-Single lookups are the batch forms applied to a one-row request table, so
-both give the same answer for the same request and seed.
+Most-recent lookups share one ranking: the batch form ranks each requested
+genre once and hands every request its slice.  Random picks are seeded so
+that a seed and the same inputs give the same picks on any cluster: batch
+draws pick a numbered position per request; single and per-genre draws take
+the smallest exponential race key per genre.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -244,11 +247,8 @@ def recommend_batch(gold: DataFrame, requests: DataFrame, seed: int | None = Non
     """
     pool = filter_highly_rated(gold)
     drawn = _draw(_recommend_keys(requests), "_key", F.col("request_id"), pool, _seed(seed))
-    return drawn.select(
-        "request_id",
-        F.when(F.col("movieId").isNotNull(), F.lit(OK)).otherwise(F.lit(NO_MATCH))
-        .alias("status"),
-        "movieId", "title", "year", "genre", "average_rating", "num_ratings")
+    status = F.when(F.col("movieId").isNotNull(), F.lit(OK)).otherwise(F.lit(NO_MATCH))
+    return drawn.withColumn("status", status).select(*BATCH_RECOMMEND_COLUMNS)
 
 
 def _weighted_candidates(pool: DataFrame) -> DataFrame:
@@ -274,8 +274,8 @@ def draw_score(seed) -> Column:
     return -F.log(unit) / F.col("_w")
 
 
-def recommend(spark: SparkSession, gold: DataFrame, genre: str | None = None,
-              seed: int | None = None) -> DataFrame:
+def recommend(gold: DataFrame, genre: str | None = None, seed: int | None = None
+              ) -> DataFrame:
     """One random highly rated title, optionally of `genre`; no row if none.
 
     genres is the matching element, or without a genre the whole list as

@@ -174,7 +174,7 @@ def top_by_every_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lookups.recommend(spark, _gold(spark, base_dir), SAMPLE_RECOMMEND_GENRE, SEED)
+    return lookups.recommend(_gold(spark, base_dir), SAMPLE_RECOMMEND_GENRE, SEED)
 
 
 def recommend_pool_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:

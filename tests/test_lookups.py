@@ -98,12 +98,12 @@ def test_pool_counts(gold):
 
 
 def test_recommend_draws_a_candidate(spark, gold):
-    got = lookups.recommend(spark, gold, "DRAMA", seed=1).collect()
+    got = lookups.recommend(gold, "DRAMA", seed=1).collect()
     assert len(got) == 1 and got[0]["movieId"] in (1, 2)
     assert got[0]["genres"] in ("Drama", "drama")
-    anyone = lookups.recommend(spark, gold, None, seed=1).collect()
+    anyone = lookups.recommend(gold, None, seed=1).collect()
     assert len(anyone) == 1 and anyone[0]["genres"].startswith("[")
-    assert lookups.recommend(spark, gold, "Polka", seed=1).count() == 0
+    assert lookups.recommend(gold, "Polka", seed=1).count() == 0
 
 
 def test_recommend_batch_is_repeatable_and_uniform(spark, gold):
@@ -169,10 +169,10 @@ def test_statuses_agree_with_answers(spark, movies, gold):
 
 
 def test_single_draws_pick_candidates(spark, gold):
-    picks = {lookups.recommend(spark, gold, "drama", seed=s).first()["movieId"]
+    picks = {lookups.recommend(gold, "drama", seed=s).first()["movieId"]
              for s in range(6)}
     assert picks <= {1, 2}
-    assert lookups.recommend(spark, gold, None, seed=4).count() == 1
+    assert lookups.recommend(gold, None, seed=4).count() == 1
 
 
 def test_race_keys_draw_in_proportion_to_weight(spark):
