@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_folder
+
 # Largest bound for which Spark applies the partial per-group limit
 # (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
 WINDOW_LIMIT_THRESHOLD = 1000
@@ -54,6 +56,7 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= bound)
 
+    checkpoint_folder(df.sparkSession)
     sort_cols = _key_cols(keys) + list(order)
     tagged = (df.repartitionByRange(*sort_cols)
               .sortWithinPartitions(*sort_cols)

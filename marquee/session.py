@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,14 +29,20 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
     Jobs keep their intermediate tables and streaming progress there, so it
     must be visible to every executor (a distributed file system on a
-    cluster).  Raises when the session names none.
+    cluster).  A local-mode session without one gets a fresh temporary
+    folder; on a cluster a missing setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
-                           "need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
+                               "need a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="marquee-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
