@@ -131,7 +131,8 @@ def filter_highly_rated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analytics_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ratings.analytics_row_count(_gold(spark, base_dir))
+    """Rows of the gold table as the gold job stores it."""
+    return ratings.analytics_row_count(movie_analytics(spark, base_dir))
 
 
 def gold_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,3 +130,16 @@ def test_layers_rerun_is_identical(spark, scratch):
     assert rows(spark.read.options(**files.CSV_READ_OPTIONS)
                 .csv(layers.Layout(root).report_table)) == report1
     assert os.path.exists(layers.Layout(root).report_chart)
+
+
+def test_csv_reader_edge_files(spark, scratch):
+    with open(f"{scratch}/bom.csv", "wb") as fh:
+        fh.write(b"\xef\xbb\xbfmovieId,title,genres\n1,A (1995),Drama\n")
+    with open(f"{scratch}/short.csv", "w", encoding="utf-8") as fh:
+        fh.write("movieId,title,genres\n1,A (1995)\n2,B (1996),Comedy,extra\n")
+    open(f"{scratch}/empty.csv", "w").close()
+    assert rows(catalog.clean_movies(files.scan_movies_csv(spark, f"{scratch}/bom.csv"))) == \
+        [(1, "A", 1995, ["Drama"])]
+    assert rows(catalog.clean_movies(files.scan_movies_csv(spark, f"{scratch}/short.csv"))) == \
+        [(1, "A", 1995, [""]), (2, "B", 1996, ["Comedy"])]
+    assert layers.ingest_catalog_csv(spark, f"{scratch}/empty.csv", f"{scratch}/l").count() == 0
