@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Job name -> SQL text, for every job that has a statement."""
     folder = resources.files("marquee.operators") / "sql"
     out = {}

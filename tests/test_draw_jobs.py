@@ -7,10 +7,10 @@ from collections import defaultdict
 import pytest
 
 from marquee.plans import dataset_jobs
-from marquee.reference_sql import reference_sql
+from marquee.sql_statements import sql_statements
 from tests.compare import duckdb_rows
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 def candidates(folder):

@@ -3,10 +3,10 @@
 import pytest
 
 from marquee.plans import dataset_jobs
-from marquee.reference_sql import reference_sql
+from marquee.sql_statements import sql_statements
 from tests.compare import diff, duckdb_rows
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("sample", ["sf0.001", "odd"])
