@@ -9,7 +9,7 @@ from tests.compare import diff, duckdb_rows
 STATEMENTS = sql_statements()
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(spark, data_root, sample, name):
     folder = f"{data_root}/{sample}"
