@@ -111,7 +111,7 @@ def genre_distribution(movies: DataFrame, k: int = schemas.TOP_GENRES) -> DataFr
 
 
 def approx_top_genres(movies: DataFrame, k: int = schemas.TOP_GENRES,
-                      max_items_tracked: int = 10000) -> DataFrame:
+                      max_items_tracked: int = 65536) -> DataFrame:
     """Top k genres from a mergeable frequent-items sketch.
 
     Each task folds its rows into a sketch of at most `max_items_tracked`

@@ -91,3 +91,23 @@ def test_invalid_ids_are_found(spark):
     bad = sorted(r[0] for r in catalog.invalid_movie_ids(raw(spark, rows)).collect())
     assert bad == ["7.0", "abc"]
     assert catalog.clean_movies(raw(spark, rows)).where(F.col("title") == "a").count() == 1
+
+
+def test_approx_top_genres_within_tolerance_when_sketch_overflows(spark):
+    # Ten heavy made-up genres with 5,000 to 14,000 entries each, plus 120,000
+    # single-entry junk tokens, more than the sketch keeps counters for.
+    heavy = spark.range(95000).select(
+        F.array(F.concat(F.lit("G"), (F.floor(F.sqrt(F.col("id") * 2 + 0.25) - 0.5) % 10)
+                         .cast("string"))).alias("genres"))
+    junk = spark.range(120000).select(
+        F.array(F.concat(F.lit("junk"), F.col("id").cast("string"))).alias("genres"))
+    movies = heavy.unionByName(junk)
+    exact = {r["genre"]: r["num_movies"] for r in catalog.genre_counts(movies).collect()}
+    tenth = sorted(exact.values(), reverse=True)[9]
+    approx = {r["genre"]: r["num_movies"] for r in
+              catalog.approx_top_genres(movies, max_items_tracked=16384).collect()}
+    assert len(approx) <= 10
+    for genre, n in approx.items():
+        assert abs(n - exact[genre]) <= 0.01 * exact[genre]
+    assert {g for g, n in exact.items() if n > 1.02 * tenth} <= set(approx)
+    assert not {g for g in approx if exact[g] < 0.98 * tenth}
