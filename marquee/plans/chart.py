@@ -7,6 +7,7 @@ from html import escape
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 BAR_HEIGHT = 28
 LABEL_WIDTH = 180
@@ -54,5 +55,5 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> str:
         with open(local, "w", encoding="utf-8") as fh:
             fh.write(text)
         return path
-    spark.createDataFrame([(text,)], "value string").write.mode("overwrite").text(path)
+    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
     return path

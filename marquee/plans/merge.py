@@ -42,7 +42,7 @@ class GoldStore:
 
     def ledger(self) -> DataFrame:
         if not path_exists(self.spark, self._ledger):
-            return self.spark.createDataFrame([], "batch_id string, version int")
+            return files.empty_table(self.spark, "batch_id string, version int")
         return self.spark.read.schema("batch_id string, version int").parquet(self._ledger)
 
     def _state(self) -> tuple[int | None, set[str]]:
@@ -64,8 +64,8 @@ class GoldStore:
         return self.spark.read.schema(schemas.RATING_SUMS).parquet(self._path("sums", version))
 
     def _commit(self, batch_id: str, version: int) -> None:
-        self.spark.createDataFrame([(batch_id, version)], "batch_id string, version int") \
-            .coalesce(1).write.mode("append").parquet(self._ledger)
+        files.one_row(self.spark, batch_id=str(batch_id), version=int(version)) \
+            .write.mode("append").parquet(self._ledger)
 
     def apply(self, movies: DataFrame, ratings: DataFrame, batch_id: str,
               min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD) -> bool:

@@ -47,8 +47,17 @@ def require_columns(df: DataFrame, names) -> DataFrame:
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def empty_table(spark: SparkSession, schema) -> DataFrame:
+    """No rows, with `schema` (a StructType or a DDL string); built on the JVM."""
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    return spark.range(0).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def one_row(spark: SparkSession, **values) -> DataFrame:
+    """A single row of literal values, built on the JVM (no Python workers)."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
 
 
 def scan_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

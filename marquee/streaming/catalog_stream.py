@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.catalog import clean_movies
+from marquee.sources.files import empty_table
 from marquee.streaming.sources import run, stream_table
 from marquee.streaming.versioned import VersionedTable
 
@@ -61,7 +62,7 @@ def stream_genre_counts(spark: SparkSession, source: DataFrame, counts_path: str
         available_now)
     stored = table.read()
     if stored is None:
-        return spark.createDataFrame([], "genre string, num_movies bigint")
+        return empty_table(spark, "genre string, num_movies bigint")
     return stored
 
 

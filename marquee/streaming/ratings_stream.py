@@ -12,6 +12,7 @@ from marquee.operators.ratings import (
     gold_from_summary,
     summary_from_sums,
 )
+from marquee.sources.files import empty_table
 from marquee.streaming.sources import run, stream_table
 from marquee.streaming.versioned import VersionedTable
 
@@ -60,5 +61,5 @@ def stream_movie_analytics(spark: SparkSession, movies: DataFrame, source: DataF
         available_now)
     stored = gold_table.read()
     if stored is None:
-        return spark.createDataFrame([], schemas.GOLD)
+        return empty_table(spark, schemas.GOLD)
     return stored

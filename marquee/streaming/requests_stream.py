@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import schemas
 from marquee.operators.lookups import ANSWER_COLUMNS, answer_requests
+from marquee.sources.files import empty_table
 from marquee.sources.paths import path_exists
 from marquee.streaming.sources import run, stream_table
 
@@ -39,7 +40,7 @@ def stream_answer_requests(spark: SparkSession, movies_path: str, gold_path: str
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/answers"),
         available_now)
     if not path_exists(spark, root):
-        return spark.createDataFrame([], _answer_schema())
+        return empty_table(spark, _answer_schema())
     return spark.read.parquet(root).select(*ANSWER_COLUMNS)
 
 

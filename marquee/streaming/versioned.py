@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources.files import one_row
 from marquee.sources.paths import path_exists
 
 
@@ -40,8 +41,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1) \
-            .write.mode("append").parquet(self._commits())
+        one_row(self.spark, batch_id=int(batch_id)).write.mode("append").parquet(self._commits())
 
     def upsert(self, changed: DataFrame, key: str, batch_id: int) -> None:
         """Store the previous committed table with `changed` rows replacing
