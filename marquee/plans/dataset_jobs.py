@@ -40,14 +40,17 @@ def _gold(spark: SparkSession, base_dir: str) -> DataFrame:
 # Catalog --------------------------------------------------------------------
 
 def clean_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One typed record (id, title, year, genre list) per raw catalog row."""
     return _movies(spark, base_dir)
 
 
 def split_title_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw title next to the cleaned title and the release year."""
     return catalog.split_title_year(tables.raw_movies(spark, base_dir))
 
 
 def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per genre element of each cleaned catalog row, with its position."""
     return catalog.explode_genres(_movies(spark, base_dir))
 
 
@@ -60,6 +63,7 @@ def unique_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries per exact genre token (placeholder and '' included)."""
     return catalog.genre_counts(_movies(spark, base_dir))
 
 
@@ -75,10 +79,12 @@ def genre_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten genre tokens from a mergeable frequent-items sketch."""
     return catalog.approx_top_genres(_movies(spark, base_dir))
 
 
 def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw catalog to the processed layer; returns the cleaned rows."""
     root = work_folder(spark, "ingest_catalog")
     return layers.ingest_catalog(spark, tables.raw_movies(spark, base_dir), root)
 
@@ -92,6 +98,7 @@ def movie_id_title_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_json_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned catalog written as JSON records and read back typed."""
     path = work_folder(spark, "catalog_json") + "/movies_cleaned.json"
     files.write_json(_movies(spark, base_dir), path)
     return files.scan_movies_json(spark, path)
@@ -108,10 +115,12 @@ def genre_chart(spark: SparkSession, base_dir: str) -> DataFrame:
 # Ratings and gold -------------------------------------------------------------
 
 def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrounded mean and count of counted ratings per movie id."""
     return ratings.rating_summary(tables.raw_ratings(spark, base_dir))
 
 
 def join_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog rows with their rating summary, before filtering or rounding."""
     return ratings.join_movie_ratings(
         _movies(spark, base_dir), ratings.rating_summary(tables.raw_ratings(spark, base_dir)))
 
@@ -127,6 +136,7 @@ def movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_highly_rated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The recommendation pool: gold rows with mean > 4.0 and count > 50."""
     return ratings.filter_highly_rated(_gold(spark, base_dir))
 
 
@@ -136,12 +146,14 @@ def analytics_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gold table written as CSV (lists as text) and read back typed."""
     path = work_folder(spark, "gold_csv") + "/movie_analytics.csv"
     files.write_analytics_csv(_gold(spark, base_dir), path)
     return files.scan_analytics_csv(spark, path)
 
 
 def build_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw catalog -> processed layer -> gold -> genre report; returns gold."""
     root = work_folder(spark, "layers")
     gold, _ = layers.build_all_layers(spark, tables.raw_movies(spark, base_dir),
                                       tables.raw_ratings(spark, base_dir), root)
@@ -167,31 +179,38 @@ def merge_new_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 # Lookups ------------------------------------------------------------------------
 
 def top_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 25 most recent catalog entries of the genre 'drama', any case."""
     return lookups.top_by_genre(_movies(spark, base_dir), SAMPLE_GENRE, SAMPLE_TOP_N)
 
 
 def top_by_every_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most recent entries of every genre, any case."""
     return lookups.top_by_every_genre(_movies(spark, base_dir))
 
 
 def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One seeded random highly rated 'comedy' title."""
     return lookups.recommend(_gold(spark, base_dir), SAMPLE_RECOMMEND_GENRE, SEED)
 
 
 def recommend_pool_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recommendation candidates per genre and in the any-genre pool."""
     return lookups.recommend_pool_by_genre(ratings.filter_highly_rated(_gold(spark, base_dir)))
 
 
 def recommend_every_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One seeded random highly rated pick per genre and one for any genre."""
     return lookups.recommend_every_genre(_gold(spark, base_dir), SEED)
 
 
 def top_by_genre_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers to every logged most-recent-by-genre request, with statuses."""
     return lookups.top_by_genre_batch(_movies(spark, base_dir),
                                       tables.query_requests(spark, base_dir))
 
 
 def recommend_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One seeded random pick for every logged recommendation request."""
     return lookups.recommend_batch(_gold(spark, base_dir),
                                    tables.query_requests(spark, base_dir), SEED)
 
@@ -207,6 +226,7 @@ def _snapshots(spark: SparkSession, base_dir: str, root: str) -> tuple[str, str]
 
 
 def answer_request_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged request answered against stored snapshots; the stored answers."""
     root = work_folder(spark, "answers")
     movies_path, gold_path = _snapshots(spark, base_dir, root)
     return service.answer_request_log(
@@ -230,6 +250,7 @@ def request_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 # Streams --------------------------------------------------------------------------
 
 def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog rows cleaned by a restartable stream; the processed catalog."""
     root = work_folder(spark, "stream_catalog")
     source = catalog_stream.raw_catalog_stream(spark, base_dir, "raw_movies.parquet")
     movies, _ = catalog_stream.stream_ingest_catalog(spark, source, f"{root}/processed",
@@ -238,6 +259,7 @@ def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre counts kept by a restartable stream; the stored counts."""
     root = work_folder(spark, "stream_genre_counts")
     source = catalog_stream.raw_catalog_stream(spark, base_dir, "raw_movies.parquet")
     return catalog_stream.stream_genre_counts(spark, source, f"{root}/genre_counts",
@@ -245,6 +267,7 @@ def stream_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold kept by a restartable stream over the rating log; the stored gold."""
     root = work_folder(spark, "stream_gold")
     movies_path = f"{root}/movies.parquet"
     files.write_parquet(_movies(spark, base_dir), movies_path)
@@ -255,6 +278,7 @@ def stream_movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests answered by a restartable stream; the stored answers."""
     root = work_folder(spark, "stream_answers")
     movies_path, gold_path = _snapshots(spark, base_dir, root)
     source = requests_stream.request_stream(spark, base_dir, "query_requests.parquet")
