@@ -78,11 +78,15 @@ def unique_genres(raw: DataFrame) -> DataFrame:
     """Distinct genre tokens, exact comparison, without the placeholder.
 
     position is the 1-based place in ascending code-point order.  Reads only
-    the genres column and aggregates map-side before the shuffle.
+    the genres column and aggregates map-side before the shuffle.  Runs one
+    action, counting the vocabulary.
     """
     vocabulary = drop_placeholder_genre(_genre_tokens(raw)).distinct()
-    return number_within(vocabulary, [], [F.col("genre").asc()], name="position") \
-        .select("genre", "position")
+    # Counting first lets a small vocabulary be numbered in one bounded task;
+    # a large one takes the range-partitioned numbering.
+    size = vocabulary.count()
+    return number_within(vocabulary, [], [F.col("genre").asc()], name="position",
+                         bound=size).select("genre", "position")
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:

@@ -157,16 +157,19 @@ def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bo
     return found.unionByName(empty)
 
 
-def top_by_genre_batch(movies: DataFrame, requests: DataFrame) -> DataFrame:
+def top_by_genre_batch(movies: DataFrame, requests: DataFrame,
+                       catalog_empty: bool | None = None) -> DataFrame:
     """Answer every top_by_genre request of a request table.
 
     Statuses: invalid (bad top_n, missing or empty genre), no_data (empty
     catalog), no_match, ok.  Kept entries give one row each with their rank;
     a request without entries gives one row with null rank and movie columns.
-    Runs two small actions: whether the catalog is empty, and the largest
-    number of entries any request keeps.
+    Runs two small actions: whether the catalog is empty (unless the caller
+    says), and the largest number of entries any request keeps.
     """
-    return _answer_top_requests(movies, parse_top_requests(requests), movies.isEmpty())
+    if catalog_empty is None:
+        catalog_empty = movies.isEmpty()
+    return _answer_top_requests(movies, parse_top_requests(requests), catalog_empty)
 
 
 # --------------------------------------------------------------------------
@@ -316,13 +319,14 @@ def recommend_every_genre(gold: DataFrame, seed: int | None = None) -> DataFrame
 # --------------------------------------------------------------------------
 
 def answer_requests(movies: DataFrame, gold: DataFrame, requests: DataFrame,
-                    seed: int | None = None) -> DataFrame:
+                    seed: int | None = None, catalog_empty: bool | None = None
+                    ) -> DataFrame:
     """Answers to every request of the log, both endpoints, with the endpoint.
 
     rank is null for recommend rows; average_rating and num_ratings are null
     for top_by_genre rows.  Every request gets at least one row.
     """
-    tops = top_by_genre_batch(movies, requests).select(
+    tops = top_by_genre_batch(movies, requests, catalog_empty).select(
         "request_id", F.lit("top_by_genre").alias("endpoint"), "status", "rank",
         "movieId", "title", "year", "genre",
         _typed_null("average_rating", "double"), _typed_null("num_ratings", "bigint"))

@@ -31,9 +31,10 @@ def stream_answer_requests(spark: SparkSession, movies_path: str, gold_path: str
     movies = spark.read.schema(schemas.MOVIES).parquet(movies_path)
     gold = spark.read.schema(schemas.GOLD).parquet(gold_path)
     root = answers_path.rstrip("/")
+    catalog_empty = movies.isEmpty()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(movies, gold, batch, seed)
+        answers = answer_requests(movies, gold, batch, seed, catalog_empty)
         answers.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     run(source.writeStream.foreachBatch(publish)

@@ -111,3 +111,12 @@ def test_approx_top_genres_within_tolerance_when_sketch_overflows(spark):
         assert abs(n - exact[genre]) <= 0.01 * exact[genre]
     assert {g for g, n in exact.items() if n > 1.02 * tenth} <= set(approx)
     assert not {g for g in approx if exact[g] < 0.98 * tenth}
+
+
+def test_large_vocabulary_takes_the_range_numbering(spark):
+    tokens = [f"g{i:05d}" for i in range(1500)] + ["(no genres listed)", "Zeta", "alpha"]
+    rows = [(str(i), "t", "|".join(tokens[i::7])) for i in range(7)]
+    got = catalog.unique_genres(raw(spark, rows)).orderBy("position").collect()
+    expected = sorted(t for t in tokens if t != "(no genres listed)")
+    assert [r["genre"] for r in got] == expected
+    assert [r["position"] for r in got] == list(range(1, len(expected) + 1))
