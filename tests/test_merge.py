@@ -33,12 +33,13 @@ def test_merge_resumes_after_unrecorded_run(spark, data_root, tmp_path):
     movies = catalog.clean_movies(tables.raw_movies(spark, folder))
     all_ratings = tables.raw_ratings(spark, folder)
     store = GoldStore(spark, str(tmp_path / "store"))
-    store.apply(movies, all_ratings.where(F.col("userId") % 2 == 0), "even")
+    split = 1262304000  # 2010-01-01 00:00 UTC
+    store.apply(movies, all_ratings.where(F.col("timestamp") < split), "before-2010")
     # A run that wrote its tables but stopped before its ledger row: version 1
     # exists on disk yet is not current, so the retry redoes it from version 0.
-    odd_users = all_ratings.where(F.col("userId") % 2 == 1)
-    partial = ratings.rating_sums(odd_users)
+    later = all_ratings.where(F.col("timestamp") >= split)
+    partial = ratings.rating_sums(later)
     partial.write.parquet(str(tmp_path / "store" / "sums" / "v=1"))
     assert store.current_version() == 0
-    store.apply(movies, odd_users, "odd")
+    store.apply(movies, later, "from-2010")
     assert rows(store.gold()) == rows(ratings.movie_analytics(movies, all_ratings))
