@@ -50,7 +50,7 @@ def require_columns(df: DataFrame, names) -> DataFrame:
 def empty_table(spark: SparkSession, schema) -> DataFrame:
     """No rows, with `schema` (a StructType or a DDL string); built on the JVM."""
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = T.StructType.fromDDL(schema)
     return spark.range(0).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
