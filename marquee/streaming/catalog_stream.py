@@ -57,7 +57,7 @@ def stream_genre_counts(spark: SparkSession, source: DataFrame, counts_path: str
     counts = (_cleaned(source).select(F.explode("genres").alias("genre"))
               .groupBy("genre").agg(F.count(F.lit(1)).alias("num_movies")))
     run(counts.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch_id: table.upsert(changed, "genre", batch_id))
+        .foreachBatch(lambda changed, batch_id: _upsert_kept(table, changed, "genre", batch_id))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/genre_counts"),
         available_now)
     stored = table.read()
@@ -66,6 +66,15 @@ def stream_genre_counts(spark: SparkSession, source: DataFrame, counts_path: str
     return stored
 
 
+def _upsert_kept(table: VersionedTable, changed: DataFrame, key: str, batch_id: int) -> None:
+    """Upsert a micro-batch, kept in memory while it is read twice."""
+    changed = changed.persist()
+    try:
+        table.upsert(changed, key, batch_id)
+    finally:
+        changed.unpersist()
+
+
 def raw_catalog_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     return stream_table(spark, folder, schemas.RAW_MOVIES, file_glob, max_files_per_trigger)

@@ -41,7 +41,15 @@ def stream_movie_analytics(spark: SparkSession, movies: DataFrame, source: DataF
         F.count("rating").alias("num_ratings"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("movieId", "rating_sum", "num_ratings")
+        # The batch is read several times below; keep it rather than run the
+        # stateful aggregation again for each read.
+        changed = changed.select("movieId", "rating_sum", "num_ratings").persist()
+        try:
+            _publish(changed, batch_id)
+        finally:
+            changed.unpersist()
+
+    def _publish(changed: DataFrame, batch_id: int) -> None:
         sums_table.upsert(changed, "movieId", batch_id)
         touched = sums_table.read(batch_id).join(changed.select("movieId"), "movieId",
                                                  "left_semi")

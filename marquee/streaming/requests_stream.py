@@ -34,8 +34,13 @@ def stream_answer_requests(spark: SparkSession, movies_path: str, gold_path: str
     catalog_empty = movies.isEmpty()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(movies, gold, batch, seed, catalog_empty)
-        answers.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        # Both endpoints read the batch; keep it while it is answered.
+        batch = batch.persist()
+        try:
+            answers = answer_requests(movies, gold, batch, seed, catalog_empty)
+            answers.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     run(source.writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/answers"),
