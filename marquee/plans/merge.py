@@ -2,6 +2,7 @@
 
 The store under a root folder keeps, per version v:
 
+    batches/<id>  movieId, rating_sum, num_ratings of one applied batch
     sums/v=<v>    movieId, rating_sum, num_ratings of every rated movie
     gold/v=<v>    the gold table computed from those sums
     ledger/       one row per applied batch: batch_id, version
@@ -28,6 +29,11 @@ from marquee.sources import files
 from marquee.sources.paths import path_exists
 
 
+def _safe_name(batch_id: str) -> str:
+    """A folder name for a batch id (letters, digits, '-', '_', '.' kept)."""
+    return "".join(c if c.isalnum() or c in "-_." else "_" for c in str(batch_id))
+
+
 class GoldStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -79,7 +85,11 @@ class GoldStore:
         if batch_id in applied:
             return False
         version = 0 if latest is None else latest + 1
-        batch = rating_sums(ratings)
+        # The batch's per-movie sums are stored once and read back, so the
+        # batch of ratings is read and aggregated a single time.
+        batch_path = f"{self.root}/batches/{_safe_name(batch_id)}"
+        files.write_parquet(rating_sums(ratings), batch_path)
+        batch = self.spark.read.schema(schemas.RATING_SUMS).parquet(batch_path)
         if latest is None:
             merged = batch
             files.write_parquet(merged, self._path("sums", version))
