@@ -200,9 +200,16 @@ def recommend_candidates(pool: DataFrame) -> DataFrame:
 
 
 def recommend_pool_by_genre(pool: DataFrame) -> DataFrame:
-    """Candidates per lower-cased genre, plus the any-genre pool (null key)."""
-    return recommend_candidates(pool).groupBy("genre_key").agg(
-        F.count(F.lit(1)).alias("num_candidates"))
+    """Candidates per lower-cased genre, plus the any-genre pool (null key).
+
+    The any-genre row is a global count, so it is there (with 0) even when
+    the pool is empty.
+    """
+    by_genre = recommend_candidates(pool).where(F.col("genre_key").isNotNull()) \
+        .groupBy("genre_key").agg(F.count(F.lit(1)).alias("num_candidates"))
+    any_genre = pool.agg(F.count(F.lit(1)).alias("num_candidates")).select(
+        _typed_null("genre_key", "string"), "num_candidates")
+    return by_genre.unionByName(any_genre)
 
 
 def _draw(keys: DataFrame, key_col: str, salt: Column, pool: DataFrame, seed: int

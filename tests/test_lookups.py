@@ -200,3 +200,10 @@ def test_every_genre_pick_per_key(spark, gold):
            lookups.recommend_every_genre(gold, seed=11).collect()}
     assert got["drama"] in {(1, "Drama"), (2, "Drama"), (2, "drama")}
     assert got["comedy"] in {(1, "Comedy"), (3, "Comedy")}
+
+
+def test_empty_pool_still_reports_the_any_genre_row(gold):
+    empty = gold.where("num_ratings < 0")
+    got = [tuple(r) for r in lookups.recommend_pool_by_genre(empty).collect()]
+    assert got == [(None, 0)]
+    assert lookups.recommend_every_genre(empty, seed=1).count() == 0
