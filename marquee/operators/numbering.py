@@ -16,6 +16,12 @@ from a range-partitioned sort instead:
 4. a running sum of those counts over partitions gives each span's offset,
    and position = index - first index + 1 + offset.
 
+Identical rows would all fall into one range (they tie on every key), so
+copies are first folded into (row, count) - map-side, before any shuffle -
+and handed out again in chunks of at most COPY_CHUNK copies; the chunk index
+breaks the tie, so even a row repeated a third of all times is spread over
+many tasks.
+
 The tagged rows are checkpointed to the session's checkpoint folder before
 they are read twice, so both reads see the same partitioning even when a task
 is retried.
@@ -34,11 +40,37 @@ from marquee.session import checkpoint_folder
 # (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
 WINDOW_LIMIT_THRESHOLD = 1000
 
+# Most copies of one row that travel together as one chunk.
+COPY_CHUNK = 1024
+
+# Hash buckets per key for draw numbering; a constant, so that numbers do not
+# depend on the cluster or on partitioning.
+DRAW_BUCKETS = 1024
+
 
 def _key_cols(keys: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
+def fold_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Identical rows as one row per chunk: the row, `_chunk` (0, 1, ...) and
+    `_copies` (at most `chunk`).  The count is aggregated map-side first."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_w"))
+    last = F.floor((F.col("_w") - 1) / chunk).cast("long")
+    return (counted
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("_copies", F.least(F.lit(chunk).cast("long"),
+                                           F.col("_w") - F.col("_chunk") * chunk))
+            .drop("_w"))
+
+
+def unfold_copies(df: DataFrame) -> DataFrame:
+    """One row per copy again (the inverse of fold_copies), in place."""
+    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                        F.col("_copies"))))
+            .drop("_copy", "_copies", "_chunk"))
+
+
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   name: str = "rank", bound: int | None = None) -> DataFrame:
     """Add `name`, the 1-based position of each row within its `keys` group.
@@ -47,7 +79,8 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     must be interchangeable).  With `bound` set, only rows with position
     <= bound are returned, and a small bound takes the windowed path with a
     partial per-group limit.  `keys` may be empty for one global numbering.
-    Null keys form their own group.
+    Null keys form their own group.  The range path runs one eager
+    checkpoint of the rows to be numbered.
     """
     keys = list(keys)
     if bound is not None and bound <= 0:
@@ -58,8 +91,12 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
     checkpoint_folder(df.sparkSession)
     sort_cols = _key_cols(keys) + list(order)
-    tagged = (df.repartitionByRange(*sort_cols)
-              .sortWithinPartitions(*sort_cols)
+    chunk_sort = sort_cols + [F.col("_chunk").asc()]
+    # Chunks are range-partitioned and sorted, then expanded in place: copies
+    # stay next to each other, and the partition order is the group order.
+    tagged = (unfold_copies(fold_copies(df)
+                            .repartitionByRange(*chunk_sort)
+                            .sortWithinPartitions(*chunk_sort))
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -82,30 +119,28 @@ def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                          *[f"_span_{k}" for k in keys])
 
 
-# Hash buckets per key for draw numbering; a constant, so that numbers do not
-# depend on the cluster or on partitioning.
-DRAW_BUCKETS = 1024
-
-
 def number_for_draws(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                      name: str = "draw", buckets: int = DRAW_BUCKETS
                      ) -> tuple[DataFrame, DataFrame]:
     """Number each key group's rows 1..n in a fixed order, for random draws.
 
-    The order is (bucket, columns) with bucket = pmod(xxhash64(columns),
-    buckets): a function of the rows' values only, so the same rows get the
-    same numbers on any cluster.  Each window partition is one (key, bucket)
-    pair, about 1/buckets of a key, so a popular key is spread over many
-    tasks; bucket offsets come from a table of at most `buckets` rows per
-    key.  Nothing is sampled or checkpointed.
+    The order is (bucket, columns) with bucket = pmod(xxhash64(columns,
+    chunk), buckets): a function of the rows' values and copy counts only,
+    so the same rows get the same numbers on any cluster.  Each window
+    partition is one (key, bucket) pair, about 1/buckets of a key, so a
+    popular key is spread over many tasks, and copies of one row are spread
+    by chunk (see fold_copies); bucket offsets come from a table of at most
+    `buckets` rows per key.  Nothing is sampled or checkpointed.
 
     Returns (numbered rows, sizes) where sizes has one row per key with the
     column `_n`, the number of rows of that key.
     """
     keys = list(keys)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets))
-    with_bucket = df.withColumn("_bucket", bucket)
-    sizes = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    chunks = fold_copies(df)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns], F.col("_chunk")),
+                    F.lit(buckets))
+    with_bucket = chunks.withColumn("_bucket", bucket)
+    sizes = with_bucket.groupBy(*keys, "_bucket").agg(F.sum("_copies").alias("_size"))
     earlier = (Window.partitionBy(*keys).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*[F.col(k).alias(f"_o_{k}") for k in keys],
@@ -113,11 +148,11 @@ def number_for_draws(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                            F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*keys, "_bucket").orderBy(
         *[F.col(c).asc_nulls_first() for c in columns])
-    numbered = with_bucket.withColumn("_local", F.row_number().over(local))
+    numbered = unfold_copies(with_bucket).withColumn("_local", F.row_number().over(local))
     cond = [numbered["_bucket"] == offsets["_o_bucket"]]
     cond += [numbered[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
     out = numbered.join(offsets, cond, "inner").withColumn(
         name, (F.col("_local") + F.col("_offset")).cast("long"))
     out = out.drop("_bucket", "_local", "_offset", "_o_bucket", *[f"_o_{k}" for k in keys])
-    totals = sizes.groupBy(*keys).agg(F.sum("_size").alias("_n"))
+    totals = sizes.groupBy(*keys).agg(F.sum("_size").cast("long").alias("_n"))
     return out, totals

@@ -73,3 +73,24 @@ def test_draw_numbering_is_a_bijection_per_key(spark, skewed):
     assert {r["key"]: r["_n"] for r in sizes.collect()} == expected
     again = number_for_draws(df.repartition(5), ["key"], ["value", "tag"], buckets=16)[0]
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, got), key=repr)
+
+
+def test_copies_of_one_row_are_numbered_exactly(spark):
+    from marquee.operators.numbering import fold_copies, number_for_draws
+
+    # A made-up group where one row is repeated 5,000 times.
+    rows = [("k", 1, 0)] * 5000 + [("k", 0, i) for i in range(20)] + [("j", 2, 0)] * 3
+    df = spark.createDataFrame(rows, "key string, value int, tag int").repartition(6)
+    chunks = fold_copies(df, chunk=512).collect()
+    assert sum(r["_copies"] for r in chunks) == len(rows)
+    assert max(r["_copies"] for r in chunks) <= 512
+    ranked = number_within(df, ["key"], [F.col("value"), F.col("tag")]).collect()
+    assert sorted(r["rank"] for r in ranked if r["key"] == "k") == list(range(1, 5021))
+    assert {r["rank"] for r in ranked if r["value"] == 0} == set(range(1, 21))
+    drawn, sizes = number_for_draws(df, ["key"], ["value", "tag"], buckets=8)
+    per_key = {}
+    for r in drawn.collect():
+        per_key.setdefault(r["key"], []).append(r["draw"])
+    assert sorted(per_key["k"]) == list(range(1, 5021))
+    assert sorted(per_key["j"]) == [1, 2, 3]
+    assert {r["key"]: r["_n"] for r in sizes.collect()} == {"k": 5020, "j": 3}
