@@ -25,8 +25,9 @@ def stream_ingest_catalog(spark: SparkSession, source: DataFrame, processed_root
 
     Two streams share the source: the catalog goes to a Parquet file sink,
     whose log makes each micro-batch's files visible exactly once; the
-    vocabulary is a streaming de-duplication of genre tokens (state holds
-    one entry per distinct token) appended to its own file sink.
+    vocabulary is a streaming count per genre token (aggregated map-side, so
+    a popular genre costs one row per task), upserted into a versioned table
+    by each micro-batch.
     """
     root = processed_root.rstrip("/")
     ckpt = checkpoint_root.rstrip("/")
@@ -34,15 +35,20 @@ def stream_ingest_catalog(spark: SparkSession, source: DataFrame, processed_root
     run(cleaned.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{ckpt}/catalog")
         .option("path", f"{root}/movies"), available_now)
+    vocabulary = VersionedTable(spark, f"{root}/vocabulary")
+    # The id filter keeps the id check (and its failure) in this stream too.
     tokens = (cleaned.where(F.col("movieId").isNotNull())
               .select(F.explode("genres").alias("genre"))
               .where(F.col("genre") != schemas.NO_GENRES)
-              .dropDuplicates(["genre"]))
-    run(tokens.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{ckpt}/vocabulary")
-        .option("path", f"{root}/vocabulary"), available_now)
+              .groupBy("genre").agg(F.count(F.lit(1)).alias("entries")))
+    run(tokens.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id:
+                      _upsert_kept(vocabulary, changed, "genre", batch_id))
+        .option("checkpointLocation", f"{ckpt}/vocabulary"), available_now)
+    stored = vocabulary.read()
     return (spark.read.schema(schemas.MOVIES).parquet(f"{root}/movies"),
-            spark.read.schema("genre string").parquet(f"{root}/vocabulary"))
+            stored.select("genre") if stored is not None
+            else empty_table(spark, "genre string"))
 
 
 def stream_genre_counts(spark: SparkSession, source: DataFrame, counts_path: str,
