@@ -18,6 +18,7 @@ from marquee.plans import layers, merge, service
 from marquee.session import work_folder
 from marquee.sources import files, tables
 from marquee.streaming import catalog_stream, ratings_stream, requests_stream
+from marquee.streaming.sources import stream_parquet_table
 
 # Arguments of the lookups when run as dataset jobs.
 SAMPLE_GENRE = "drama"
@@ -252,7 +253,8 @@ def request_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows cleaned by a restartable stream; the processed catalog."""
     root = work_folder(spark, "stream_catalog")
-    source = catalog_stream.raw_catalog_stream(spark, base_dir, "raw_movies.parquet")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_movies"),
+                                  schemas.RAW_MOVIES)
     movies, _ = catalog_stream.stream_ingest_catalog(spark, source, f"{root}/processed",
                                                      f"{root}/checkpoints")
     return movies
@@ -261,7 +263,8 @@ def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre counts kept by a restartable stream; the stored counts."""
     root = work_folder(spark, "stream_genre_counts")
-    source = catalog_stream.raw_catalog_stream(spark, base_dir, "raw_movies.parquet")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_movies"),
+                                  schemas.RAW_MOVIES)
     return catalog_stream.stream_genre_counts(spark, source, f"{root}/genre_counts",
                                               f"{root}/checkpoints")
 
@@ -272,7 +275,8 @@ def stream_movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     movies_path = f"{root}/movies.parquet"
     files.write_parquet(_movies(spark, base_dir), movies_path)
     movies = spark.read.schema(schemas.MOVIES).parquet(movies_path)
-    source = ratings_stream.raw_ratings_stream(spark, base_dir, "raw_ratings.parquet")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_ratings"),
+                                  schemas.RAW_RATINGS)
     return ratings_stream.stream_movie_analytics(spark, movies, source, root,
                                                  f"{root}/checkpoints")
 
@@ -281,7 +285,8 @@ def stream_answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests answered by a restartable stream; the stored answers."""
     root = work_folder(spark, "stream_answers")
     movies_path, gold_path = _snapshots(spark, base_dir, root)
-    source = requests_stream.request_stream(spark, base_dir, "query_requests.parquet")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "query_requests"),
+                                  schemas.QUERY_REQUESTS)
     return requests_stream.stream_answer_requests(spark, movies_path, gold_path, source,
                                                   f"{root}/answers", f"{root}/checkpoints",
                                                   SEED)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marquee.sources.paths import is_directory
+
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
                  file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -23,6 +25,16 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def stream_parquet_table(spark: SparkSession, table_path: str, schema: T.StructType,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame over one table stored as a Parquet folder or as a
+    single Parquet file (then its folder is watched for that file name)."""
+    if is_directory(spark, table_path):
+        return stream_table(spark, table_path, schema, None, max_files_per_trigger)
+    folder, _, name = table_path.rstrip("/").rpartition("/")
+    return stream_table(spark, folder or ".", schema, name, max_files_per_trigger)
+
+
 def run(writer, available_now: bool = True, processing_time: str | None = None):
     """Start a stream writer.  With `available_now`, process what has arrived
     and stop (the call returns when done); otherwise run on a timer."""

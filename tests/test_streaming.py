@@ -138,3 +138,20 @@ def test_bad_id_stops_the_stream_before_it_is_written(spark, tmp_path):
     with pytest.raises(Exception, match="not integer text"):
         catalog_stream.stream_ingest_catalog(spark, source, out, ckpt)
     assert sorted(r["movieId"] for r in spark.read.parquet(out + "/movies").collect()) == [1, 2]
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, odd, tmp_path):
+    from marquee.plans import dataset_jobs
+
+    base = str(tmp_path / "tables")
+    for name in ("raw_movies", "raw_ratings", "query_requests"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3) \
+            .write.parquet(f"{base}/{name}.parquet")
+    assert rows(dataset_jobs.stream_ingest_catalog(spark, base)) == \
+        rows(dataset_jobs.clean_movies(spark, odd))
+    assert rows(dataset_jobs.stream_genre_counts(spark, base)) == \
+        rows(dataset_jobs.genre_counts(spark, odd))
+    assert rows(dataset_jobs.stream_movie_analytics(spark, base)) == \
+        rows(dataset_jobs.movie_analytics(spark, odd))
+    assert rows(dataset_jobs.stream_answer_requests(spark, base)) == \
+        rows(dataset_jobs.answer_request_log(spark, odd))
