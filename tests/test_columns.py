@@ -95,3 +95,12 @@ def test_genre_list_text_round_trip(spark):
     assert out[1]["text"] == "['']"
     for row in out:
         assert row["back"] == row["g"], row["text"]
+
+
+def test_coerce_year(spark):
+    from marquee.functions import coerce_year
+
+    df = spark.createDataFrame([("1995.0",), ("1995",), ("abc",), (None,), ("",)], "y string")
+    assert [r[0] for r in df.select(coerce_year("y")).collect()] == [1995, 1995, None, None, None]
+    with pytest.raises(Exception, match="not whole"):
+        spark.createDataFrame([("1995.5",)], "y string").select(coerce_year("y")).collect()
