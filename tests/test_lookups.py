@@ -6,6 +6,8 @@ import pytest
 
 from marquee.operators import catalog, lookups, ratings
 
+# A made-up catalog: repeated rows, a genre listed twice, case variants, a
+# leading space and a near-miss token.
 CATALOG = [
     ("1", "A (2001)", "Drama|Comedy"),
     ("2", "B (2005)", "drama"),

@@ -4,7 +4,8 @@ import pytest
 
 from marquee.operators import catalog, ratings
 
-# (ratings of one movie, rounded mean, count, in gold, in the pool)
+# Made-up rating sets of one movie each:
+# (ratings, rounded mean, count, in gold, in the pool)
 CASES = [
     ([5.0] * 10, 5.0, 10, False, False),
     ([5.0] * 10 + [None, float("nan")], 5.0, 10, False, False),
