@@ -136,13 +136,21 @@ def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bo
     """Answer rows of parsed top_by_genre requests."""
     statuses, cands = _top_statuses(movies, parsed, catalog_empty)
 
-    # Positions are needed only up to the largest kept count; a small bound
-    # takes the windowed path with a partial per-genre limit.
+    # Positions are needed only up to the largest kept count.  Genres whose
+    # requests keep at most WINDOW_LIMIT_THRESHOLD entries take the windowed
+    # path with a partial per-genre limit; only genres asked for more go
+    # through the exact range numbering.
     bound = statuses.agg(F.max("_keep")).first()[0] or 0
-    ranked = number_within(cands, ["genre_key"], recent_order(),
-                           bound=bound if bound <= WINDOW_LIMIT_THRESHOLD else None)
-    if bound > WINDOW_LIMIT_THRESHOLD:
-        ranked = ranked.where(F.col("rank") <= bound)
+    if bound <= WINDOW_LIMIT_THRESHOLD:
+        ranked = number_within(cands, ["genre_key"], recent_order(), bound=bound)
+    else:
+        large = statuses.groupBy("genre_key").agg(F.max("_keep").alias("_b")) \
+            .where(F.col("_b") > WINDOW_LIMIT_THRESHOLD).select("genre_key")
+        small = number_within(cands.join(large, "genre_key", "left_anti"), ["genre_key"],
+                              recent_order(), bound=WINDOW_LIMIT_THRESHOLD)
+        big = number_within(cands.join(large, "genre_key", "left_semi"), ["genre_key"],
+                            recent_order()).where(F.col("rank") <= bound)
+        ranked = small.unionByName(big)
 
     # One row per (request, kept position), joined on (genre_key, rank): the
     # join emits exactly the answer rows, never all pairs of a genre.

@@ -209,3 +209,23 @@ def test_empty_pool_still_reports_the_any_genre_row(gold):
     got = [tuple(r) for r in lookups.recommend_pool_by_genre(empty).collect()]
     assert got == [(None, 0)]
     assert lookups.recommend_every_genre(empty, seed=1).count() == 0
+
+
+def test_batch_mixes_small_and_large_limits(spark):
+    # A made-up catalog: 1,200 drama entries and a few comedies.
+    rows = [(str(i), f"D{i} ({1900 + i % 120})", "Drama") for i in range(1200)]
+    rows += [(str(5000 + i), f"C{i} (2000)", "Comedy|Drama") for i in range(5)]
+    movies = catalog.clean_movies(
+        spark.createDataFrame(rows, "movieId string, title string, genres string"))
+    requests = spark.createDataFrame(
+        [(1, "top_by_genre", "drama", "-3"), (2, "top_by_genre", "comedy", "2"),
+         (3, "top_by_genre", "Drama", "1100"), (4, "top_by_genre", "comedy", "-1")],
+        "request_id long, endpoint string, genre string, top_n string")
+    answers = lookups.top_by_genre_batch(movies, requests).collect()
+    for rid, genre, top_n in [(1, "drama", -3), (2, "comedy", 2), (3, "Drama", 1100),
+                              (4, "comedy", -1)]:
+        single = ids(lookups.top_by_genre(movies, genre, top_n))
+        batch = sorted((r["rank"], r["movieId"], r["genre"]) for r in answers
+                       if r["request_id"] == rid)
+        assert batch == single, rid
+    assert sum(1 for r in answers if r["request_id"] == 1) == 1202
