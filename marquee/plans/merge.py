@@ -35,6 +35,8 @@ def _safe_name(batch_id: str) -> str:
 
 
 class GoldStore:
+    """Stored gold kept current by applying rating batches (see module doc)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

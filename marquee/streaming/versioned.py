@@ -19,6 +19,8 @@ from marquee.sources.paths import path_exists
 
 
 class VersionedTable:
+    """A table with one folder per micro-batch and a commit log (module doc)."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
