@@ -90,3 +90,20 @@ def test_genre_chart_draws_the_table(spark, sample):
     path = rows[0]["chart_path"]
     svg = open(path, encoding="utf-8").read() if os.path.exists(path) else ""
     assert svg.startswith("<svg") and svg.count('fill="skyblue"') == len(rows)
+
+
+def test_draws_do_not_depend_on_shuffle_settings(spark, data_root):
+    folder = f"{data_root}/odd"
+    before = {name: sorted(map(repr, getattr(dataset_jobs, name)(spark, folder).collect()))
+              for name in ("recommend_batch", "recommend_every_genre", "recommend")}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                              "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        after = {name: sorted(map(repr, getattr(dataset_jobs, name)(spark, folder).collect()))
+                 for name in before}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert after == before
