@@ -143,3 +143,18 @@ def test_csv_reader_edge_files(spark, scratch):
     assert rows(catalog.clean_movies(files.scan_movies_csv(spark, f"{scratch}/short.csv"))) == \
         [(1, "A", 1995, [""]), (2, "B", 1996, ["Comedy"])]
     assert layers.ingest_catalog_csv(spark, f"{scratch}/empty.csv", f"{scratch}/l").count() == 0
+
+
+def test_gold_job_needs_the_processed_catalog(spark, scratch):
+    rs = spark.createDataFrame([(1, 1, 4.0, 0)], "userId long, movieId long, rating double, "
+                                                 "timestamp long")
+    with pytest.raises(Exception):
+        layers.build_gold(spark, f"{scratch}/nothing", rs)
+    assert layers.genre_report(spark, f"{scratch}/nothing") is None
+
+
+def test_report_is_skipped_for_an_empty_catalog(spark, scratch):
+    root = f"{scratch}/empty"
+    spark.createDataFrame([], schemas.MOVIES).write.parquet(layers.Layout(root).movies)
+    assert layers.genre_report(spark, root) is None
+    assert not os.path.exists(layers.Layout(root).report_table)
