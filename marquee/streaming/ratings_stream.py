@@ -14,7 +14,7 @@ from marquee.operators.ratings import (
 )
 from marquee.sources.files import empty_table
 from marquee.streaming.sources import run, stream_table
-from marquee.streaming.versioned import VersionedTable
+from marquee.streaming.changelog import ChangeLog
 
 
 def raw_ratings_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -24,50 +24,39 @@ def raw_ratings_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 def stream_movie_analytics(spark: SparkSession, movies: DataFrame, source: DataFrame,
                            root: str, checkpoint_root: str, available_now: bool = True,
-                           min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD) -> DataFrame:
+                           min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD,
+                           compact_every: int = 16) -> DataFrame:
     """Keep gold current as ratings stream in; returns the stored gold table.
 
     The state store holds a running (sum, count) per movie; no watermark is
     set, so late rows count like any other and nothing is dropped.  Each
-    micro-batch receives the new totals of the movies it touched, upserts
-    them into the stored totals, and recomputes those movies' gold rows;
-    other gold rows are carried over.  Both tables are versioned by batch
-    id, so a replayed batch gives the same result.
+    micro-batch receives the new totals of the movies it touched and stores
+    the gold rows of those movies as a change batch (see ChangeLog): the
+    write grows with the batch's changes, not with the table, and every
+    `compact_every`-th batch stores the whole table.  Counts only grow, so a
+    movie never leaves gold once in it; a replayed batch rewrites the same
+    rows.
     """
-    sums_table = VersionedTable(spark, f"{root.rstrip('/')}/sums")
-    gold_table = VersionedTable(spark, f"{root.rstrip('/')}/gold")
+    gold_log = ChangeLog(spark, f"{root.rstrip('/')}/gold", "movieId", schemas.GOLD,
+                         compact_every)
     totals = counted_ratings(source).groupBy("movieId").agg(
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("num_ratings"))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        # The batch is read several times below; keep it rather than run the
-        # stateful aggregation again for each read.
+        # The batch is read more than once on full batches; keep it rather
+        # than run the stateful aggregation again.
         changed = changed.select("movieId", "rating_sum", "num_ratings").persist()
         try:
-            _publish(changed, batch_id)
+            updated = gold_from_summary(movies, summary_from_sums(changed), min_ratings)
+            gold_log.write(updated.select(*GOLD_COLUMNS), batch_id)
         finally:
             changed.unpersist()
 
-    def _publish(changed: DataFrame, batch_id: int) -> None:
-        sums_table.upsert(changed, "movieId", batch_id)
-        touched = sums_table.read(batch_id).join(changed.select("movieId"), "movieId",
-                                                 "left_semi")
-        updated = gold_from_summary(movies, summary_from_sums(touched), min_ratings) \
-            .select(*GOLD_COLUMNS)
-        previous = gold_table.latest()
-        if previous is not None and previous >= batch_id:
-            previous = gold_table.latest_before(batch_id)
-        gold = updated
-        if previous is not None:
-            gold = gold_table.read(previous).join(changed.select("movieId"), "movieId",
-                                                  "left_anti").unionByName(updated)
-        gold_table.write(gold, batch_id)
-
     run(totals.writeStream.outputMode("update").foreachBatch(publish)
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/movie_analytics"),
         available_now)
-    stored = gold_table.read()
+    stored = gold_log.read()
     if stored is None:
         return empty_table(spark, schemas.GOLD)
     return stored

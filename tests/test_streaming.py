@@ -155,3 +155,38 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, odd, tmp_path):
         rows(dataset_jobs.movie_analytics(spark, odd))
     assert rows(dataset_jobs.stream_answer_requests(spark, base)) == \
         rows(dataset_jobs.answer_request_log(spark, odd))
+
+
+def test_change_log_resolves_newest_rows_and_compacts(spark, tmp_path):
+    from marquee.streaming.changelog import ChangeLog
+
+    schema = "k string, v long"
+    log = ChangeLog(spark, str(tmp_path / "log"), "k",
+                    spark.createDataFrame([], schema).schema, compact_every=2)
+
+    def batch(*pairs):
+        return spark.createDataFrame(list(pairs), schema)
+
+    log.write(batch(("a", 1), ("b", 1)), 0)          # full
+    log.write(batch(("b", 2), ("c", 1), ("c", 9)), 1)  # change batch; key c has two rows
+    assert rows(log.read()) == [("a", 1), ("b", 2), ("c", 1), ("c", 9)]
+    log.write(batch(("a", 3)), 2)                    # full: holds the whole table
+    log.write(batch(("a", 3)), 2)                    # the same micro-batch again
+    assert rows(spark.read.parquet(str(tmp_path / "log" / "batch=2"))) == \
+        [("a", 3), ("b", 2), ("c", 1), ("c", 9)]
+    log.write(batch(("c", 4)), 3)
+    assert rows(log.read()) == [("a", 3), ("b", 2), ("c", 4)]
+    assert rows(log.read(before=2)) == [("a", 1), ("b", 2), ("c", 1), ("c", 9)]
+
+
+def test_gold_stream_compacts_without_changing_results(spark, odd, tmp_path):
+    staged = split_into_files(f"{odd}/raw_ratings.parquet", str(tmp_path / "stage"),
+                              "raw_ratings", 5)
+    inbox = str(tmp_path / "in")
+    movies = catalog.clean_movies(tables.raw_movies(spark, odd))
+    release(staged, inbox, 5)
+    source = ratings_stream.raw_ratings_stream(spark, inbox, max_files_per_trigger=1)
+    gold = ratings_stream.stream_movie_analytics(spark, movies, source, str(tmp_path / "gold"),
+                                                 str(tmp_path / "ckpt"), compact_every=2)
+    expected = ratings.movie_analytics(movies, tables.raw_ratings(spark, odd))
+    assert rows(gold) == rows(expected)
