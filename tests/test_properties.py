@@ -74,3 +74,17 @@ def test_split_follows_str_split(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "g string")
     got = [r[0] for r in df.select(split_genres("g")).collect()]
     assert got == [(v or "").split("|") for v in values]
+
+
+token_lists = st.lists(st.text(alphabet=st.characters(codec="utf-8", exclude_categories=("Cs",)),
+                               max_size=6), max_size=4)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(token_lists, min_size=1, max_size=20))
+def test_genre_list_text_round_trips(spark, lists):
+    from marquee.functions import format_genre_list, parse_genre_list
+
+    df = spark.createDataFrame([(x,) for x in lists], "g array<string>")
+    got = [r[0] for r in df.select(parse_genre_list(format_genre_list("g"))).collect()]
+    assert got == lists
