@@ -88,3 +88,21 @@ def test_genre_list_text_round_trips(spark, lists):
     df = spark.createDataFrame([(x,) for x in lists], "g array<string>")
     got = [r[0] for r in df.select(parse_genre_list(format_genre_list("g"))).collect()]
     assert got == lists
+
+
+titles_text = st.text(alphabet=st.sampled_from(list('ab ,"\'\n\r\t\\é') + ["ド", " "]),
+                      max_size=8)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), titles_text,
+                          st.one_of(st.none(), st.integers(0, 9999))),
+                min_size=1, max_size=15))
+def test_id_title_year_csv_round_trips(spark, tmp_path_factory, rows):
+    from marquee.sources import files
+
+    path = str(tmp_path_factory.mktemp("csv") / "export.csv")
+    df = spark.createDataFrame(rows, "movieId long, title string, year int")
+    files.write_csv(df, path, ["movieId", "title", "year"])
+    back = sorted(tuple(r) for r in files.scan_id_title_year_csv(spark, path).collect())
+    assert back == sorted(rows)
