@@ -44,3 +44,16 @@ def test_lookups_have_no_pairwise_joins(spark, folder):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
         assert "PythonUDF" not in text
+
+
+def test_single_lookups_keep_a_few_rows_per_task(spark, folder):
+    movies = catalog.clean_movies(tables.raw_movies(spark, folder))
+    gold = ratings.movie_analytics(movies, tables.raw_ratings(spark, folder))
+    assert "TakeOrderedAndProject(limit=25" in plan(lookups.top_by_genre(movies, "drama", 25))
+    assert "TakeOrderedAndProject(limit=1" in plan(lookups.recommend(gold, "comedy", seed=1))
+    assert "TakeOrderedAndProject(limit=10" in plan(catalog.genre_distribution(movies))
+
+
+def test_sketch_is_merged_from_partial_sketches(spark, folder):
+    movies = catalog.clean_movies(tables.raw_movies(spark, folder))
+    assert "partial_approx_top_k" in plan(catalog.approx_top_genres(movies))
