@@ -1,16 +1,19 @@
 """Incremental gold maintenance: merge later rating batches into stored gold.
 
-The store under a root folder keeps, per version v:
+The store under a root folder keeps:
 
     batches/<id>  movieId, rating_sum, num_ratings of one applied batch
-    sums/v=<v>    movieId, rating_sum, num_ratings of every rated movie
-    gold/v=<v>    the gold table computed from those sums
+    sums/         per-movie rating sums and counts, as a change log
+    gold/         the gold table, as a change log
     ledger/       one row per applied batch: batch_id, version
 
 Sums and counts merge by addition, so a batch is folded in without reading
-earlier ratings again.  The ledger is written last; a batch whose id is in
-the ledger is skipped, and a run stopped before its ledger row is written is
-redone from the previous version, so no rating is counted twice or lost.
+earlier ratings again, and both logs receive only the rows of the movies
+the batch touched (see marquee.streaming.changelog.ChangeLog; every 16th
+version holds the whole table).  The ledger is written last and decides
+which version readers see; a batch whose id is in the ledger is skipped,
+and a run stopped before its ledger row is written is redone from the
+previous version, so no rating is counted twice or lost.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from marquee.operators.ratings import (
 )
 from marquee.sources import files
 from marquee.sources.paths import path_exists
+from marquee.streaming.changelog import ChangeLog
 
 
 def _safe_name(batch_id: str) -> str:
@@ -37,12 +41,13 @@ def _safe_name(batch_id: str) -> str:
 class GoldStore:
     """Stored gold kept current by applying rating batches (see module doc)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v={version}"
+        self.sums_log = ChangeLog(spark, f"{self.root}/sums", "movieId", schemas.RATING_SUMS,
+                                  compact_every)
+        self.gold_log = ChangeLog(spark, f"{self.root}/gold", "movieId", schemas.GOLD,
+                                  compact_every)
 
     @property
     def _ledger(self) -> str:
@@ -64,12 +69,13 @@ class GoldStore:
 
     def gold(self) -> DataFrame:
         version = self.current_version()
-        if version is None:
-            return files.empty_table(self.spark, schemas.GOLD)
-        return self.spark.read.schema(schemas.GOLD).parquet(self._path("gold", version))
+        stored = None if version is None else self.gold_log.read(before=version + 1)
+        return files.empty_table(self.spark, schemas.GOLD) if stored is None else stored
 
-    def sums(self, version: int) -> DataFrame:
-        return self.spark.read.schema(schemas.RATING_SUMS).parquet(self._path("sums", version))
+    def sums(self) -> DataFrame:
+        version = self.current_version()
+        stored = None if version is None else self.sums_log.read(before=version + 1)
+        return files.empty_table(self.spark, schemas.RATING_SUMS) if stored is None else stored
 
     def _commit(self, batch_id: str, version: int) -> None:
         files.one_row(self.spark, batch_id=str(batch_id), version=int(version)) \
@@ -92,25 +98,25 @@ class GoldStore:
         batch_path = f"{self.root}/batches/{_safe_name(batch_id)}"
         files.write_parquet(rating_sums(ratings), batch_path)
         batch = self.spark.read.schema(schemas.RATING_SUMS).parquet(batch_path)
-        if latest is None:
-            merged = batch
-            files.write_parquet(merged, self._path("sums", version))
-            merged = self.sums(version)
-            gold = gold_from_summary(movies, summary_from_sums(merged), min_ratings)
+        previous = self.sums_log.read(before=version)
+        if previous is None:
+            touched = batch
         else:
-            old = self.sums(latest)
-            merged = old.alias("o").join(batch.alias("b"), "movieId", "full_outer").select(
+            old = previous.join(batch.select("movieId"), "movieId", "left_semi")
+            o_sum, b_sum = F.col("o.rating_sum"), F.col("b.rating_sum")
+            touched = old.alias("o").join(batch.alias("b"), "movieId", "full_outer").select(
                 "movieId",
-                (F.coalesce(F.col("o.rating_sum"), F.lit(0.0))
-                 + F.coalesce(F.col("b.rating_sum"), F.lit(0.0))).alias("rating_sum"),
+                # A sum stays null while the movie has no counted rating.
+                F.when(o_sum.isNull() & b_sum.isNull(), F.lit(None).cast("double"))
+                .otherwise(F.coalesce(o_sum, F.lit(0.0)) + F.coalesce(b_sum, F.lit(0.0)))
+                .alias("rating_sum"),
                 (F.coalesce(F.col("o.num_ratings"), F.lit(0))
                  + F.coalesce(F.col("b.num_ratings"), F.lit(0))).alias("num_ratings"))
-            files.write_parquet(merged, self._path("sums", version))
-            touched = self.sums(version).join(batch.select("movieId"), "movieId", "left_semi")
-            updated = gold_from_summary(movies, summary_from_sums(touched), min_ratings)
-            kept = self.spark.read.schema(schemas.GOLD).parquet(self._path("gold", latest)) \
-                .join(batch.select("movieId"), "movieId", "left_anti")
-            gold = kept.unionByName(updated.select(*GOLD_COLUMNS))
-        files.write_parquet(gold.select(*GOLD_COLUMNS), self._path("gold", version))
+        touched_path = f"{self.root}/touched/v={version}"
+        files.write_parquet(touched, touched_path)
+        touched = self.spark.read.schema(schemas.RATING_SUMS).parquet(touched_path)
+        self.sums_log.write(touched, version)
+        updated = gold_from_summary(movies, summary_from_sums(touched), min_ratings)
+        self.gold_log.write(updated.select(*GOLD_COLUMNS), version)
         self._commit(batch_id, version)
         return True
