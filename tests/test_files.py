@@ -124,7 +124,8 @@ def test_layers_rerun_is_identical(spark, scratch):
                                "userId long, movieId long, rating double, timestamp long")
     gold1, n1 = layers.build_all_layers(spark, raw, rs, root)
     first = rows(gold1)
-    report1 = rows(spark.read.options(**files.CSV_READ_OPTIONS).csv(layers.Layout(root).report_table))
+    report_path = layers.Layout(root).report_table
+    report1 = rows(spark.read.options(**files.CSV_READ_OPTIONS).csv(report_path))
     gold2, n2 = layers.build_all_layers(spark, raw, rs, root)
     assert rows(gold2) == first and n1 == n2 == len(first)
     assert rows(spark.read.options(**files.CSV_READ_OPTIONS)
