@@ -78,20 +78,27 @@ def unique_genres(raw: DataFrame) -> DataFrame:
     """Distinct genre tokens, exact comparison, without the placeholder.
 
     position is the 1-based place in ascending code-point order.  Reads only
-    the genres column and aggregates map-side before the shuffle.  Runs one
-    action, counting the vocabulary.
+    the genres column and aggregates map-side before the shuffle.
     """
     vocabulary = drop_placeholder_genre(_genre_tokens(raw)).distinct()
-    # Counting first lets a small vocabulary be numbered in one bounded task;
-    # a large one takes the range-partitioned numbering.
-    size = vocabulary.count()
     return number_within(vocabulary, [], [F.col("genre").asc()], name="position",
-                         bound=size).select("genre", "position")
+                         bucket=F.substring("genre", 1, 2)).select("genre", "position")
+
+
+def _genre_entries(movies: DataFrame) -> DataFrame:
+    """The genre column of every entry, with the id check of the catalog.
+
+    The filter keeps the id in the plan, so a bad id fails this job as well
+    instead of being pruned with its column.
+    """
+    if "movieId" in movies.columns:
+        movies = movies.where(F.col("movieId").isNotNull())
+    return movies.select(F.explode("genres").alias("genre"))
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
     """Entries per exact genre token; placeholder, '' and repeats counted."""
-    return (movies.select(F.explode("genres").alias("genre"))
+    return (_genre_entries(movies)
             .groupBy("genre")
             .agg(F.count(F.lit(1)).alias("num_movies")))
 
@@ -116,19 +123,20 @@ def genre_distribution(movies: DataFrame, k: int = schemas.TOP_GENRES) -> DataFr
 
 def approx_top_genres(movies: DataFrame, k: int = schemas.TOP_GENRES,
                       max_items_tracked: int = 65536) -> DataFrame:
-    """Top k genres from a mergeable frequent-items sketch.
+    """Top k genres, chosen by a mergeable frequent-items sketch.
 
     Each task folds its rows into a sketch of at most `max_items_tracked`
-    counters; the sketches are merged after the shuffle, so memory stays
-    bounded however many entries or distinct tokens the catalog holds.  With
-    fewer distinct tokens than counters the counts are exact.
+    counters, so memory stays bounded however many distinct tokens the
+    catalog holds.  The sketch only names the candidates; their entries are
+    then counted exactly, as a long tail of rare tokens shifts its counts.
     """
-    # Ask the sketch for more than k items so that ties at the k-th count are
-    # broken by genre rather than by the sketch's internal order.
+    # More than k candidates, so that near ties are decided by exact counts.
     wanted = max(k * 10, 100)
-    sketch = (movies.select(F.explode("genres").alias("genre"))
-              .agg(F.call_function("approx_top_k", F.col("genre"), F.lit(wanted),
-                                   F.lit(max_items_tracked)).alias("top")))
-    counts = sketch.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("genre"), F.col("t.count").cast("bigint").alias("num_movies"))
+    entries = _genre_entries(movies)
+    sketch = entries.agg(F.call_function("approx_top_k", F.col("genre"), F.lit(wanted),
+                                         F.lit(max_items_tracked)).alias("top"))
+    candidates = F.broadcast(sketch.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("genre")))
+    counts = entries.join(candidates, "genre", "left_semi").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("num_movies"))
     return rank_top_genres(counts, k)

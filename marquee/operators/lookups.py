@@ -20,11 +20,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions import format_genre_list, lower_genre, parse_top_n
 from marquee.operators.catalog import explode_genres, filter_genre
-from marquee.operators.numbering import (
-    WINDOW_LIMIT_THRESHOLD,
-    number_for_draws,
-    number_within,
-)
+from marquee.operators.numbering import number_for_draws, number_within
 from marquee.operators.ratings import filter_highly_rated
 
 
@@ -34,6 +30,15 @@ def recent_order() -> list[Column]:
             F.col("title").asc(), F.col("genre").asc()]
 
 
+def recent_bucket() -> Column:
+    """Release years, the latest first, divided by ranges of ids: in the order of recent_order."""
+    return F.struct(F.coalesce(-F.col("year").cast("long"), F.lit(1 << 32)).alias("age"),
+                    F.floor(F.col("movieId") / 4096).alias("ids"))
+
+
+# Positions of a request's answers that are listed together.
+ANSWER_CHUNK = 1024
+
 # Columns that tell recommendation candidates apart, used to number them.
 DRAW_COLUMNS = ("movieId", "title", "year", "genre", "pos", "average_rating",
                 "num_ratings", "genres_text")
@@ -73,27 +78,29 @@ def top_by_genre(movies: DataFrame, genre: str, top_n: int = schemas.DEFAULT_TOP
     if genre is None or genre == "":
         raise ValueError("a non-empty genre is required")
     matches = filter_genre(explode_genres(movies), genre)
-    return head_n(matches, recent_order(), int(top_n)).select(*TOP_COLUMNS)
+    return head_n(matches, recent_order(), int(top_n), bucket=recent_bucket()).select(*TOP_COLUMNS)
 
 
-def head_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
+def head_n(df: DataFrame, order: list[Column], n: int, name: str = "rank",
+           bucket: Column | None = None) -> DataFrame:
     """The first n rows in `order`, numbered 1..; a negative n drops the last |n|.
 
-    A non-negative n is a top-n (each task keeps n rows before the merge);
-    a negative n counts the rows first (one action).
+    A negative n counts the rows first (one action).  For `bucket` see
+    number_within.
     """
     keep = n if n >= 0 else max(df.count() + n, 0)
-    return number_within(df, [], order, name=name, bound=keep)
+    return number_within(df, [], order, name=name, bound=keep, bucket=bucket)
 
 
 def top_by_every_genre(movies: DataFrame, top_n: int = schemas.DEFAULT_TOP_N) -> DataFrame:
     """The `top_n` most recent entries for every lower-cased genre but ''.
 
-    A per-genre window with a literal bound: each task keeps at most top_n
-    rows per genre before the shuffle, so a popular genre is cheap.
+    Only the latest years that can hold a genre's first top_n are shuffled,
+    so a popular genre is cheap.
     """
     cands = genre_candidates(movies).where(F.col("genre_key") != "")
-    return number_within(cands, ["genre_key"], recent_order(), bound=top_n).select(
+    return number_within(cands, ["genre_key"], recent_order(), bound=top_n,
+                         bucket=recent_bucket()).select(
         "genre_key", "rank", "movieId", "title", "year", "genre")
 
 
@@ -136,27 +143,20 @@ def _answer_top_requests(movies: DataFrame, parsed: DataFrame, catalog_empty: bo
     """Answer rows of parsed top_by_genre requests."""
     statuses, cands = _top_statuses(movies, parsed, catalog_empty)
 
-    # Positions are needed only up to the largest kept count.  Genres whose
-    # requests keep at most WINDOW_LIMIT_THRESHOLD entries take the windowed
-    # path with a partial per-genre limit; only genres asked for more go
-    # through the exact range numbering.
-    bound = statuses.agg(F.max("_keep")).first()[0] or 0
-    if bound <= WINDOW_LIMIT_THRESHOLD:
-        ranked = number_within(cands, ["genre_key"], recent_order(), bound=bound)
-    else:
-        large = statuses.groupBy("genre_key").agg(F.max("_keep").alias("_b")) \
-            .where(F.col("_b") > WINDOW_LIMIT_THRESHOLD).select("genre_key")
-        small = number_within(cands.join(large, "genre_key", "left_anti"), ["genre_key"],
-                              recent_order(), bound=WINDOW_LIMIT_THRESHOLD)
-        big = number_within(cands.join(large, "genre_key", "left_semi"), ["genre_key"],
-                            recent_order()).where(F.col("rank") <= bound)
-        ranked = small.unionByName(big)
+    # Each genre is ranked as far as its requests ask.
+    needed = statuses.groupBy("genre_key").agg(F.max("_keep").alias("_most"))
+    ranked = number_within(cands.join(needed, "genre_key"), ["genre_key"], recent_order(),
+                           bound="_most", bucket=recent_bucket()).drop("_most")
 
     # One row per (request, kept position), joined on (genre_key, rank): the
-    # join emits exactly the answer rows, never all pairs of a genre.
-    wanted = statuses.where(F.col("_keep") > 0).select(
-        "request_id", "genre_key", "status",
-        F.explode(F.sequence(F.lit(1), F.col("_keep").cast("int"))).alias("rank"))
+    # join emits exactly the answer rows, never all pairs of a genre.  The
+    # positions are listed in chunks, so no request needs a long array.
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_keep"), F.lit(ANSWER_CHUNK).cast("long")))
+    wanted = statuses.where(F.col("_keep") > 0) \
+        .select("request_id", "genre_key", "status", "_keep", first.alias("_from")) \
+        .select("request_id", "genre_key", "status", F.explode(F.sequence(
+            F.col("_from").cast("int"),
+            F.least(F.col("_keep"), F.col("_from") + ANSWER_CHUNK - 1).cast("int"))).alias("rank"))
     found = wanted.join(ranked, ["genre_key", "rank"], "inner").select(*BATCH_TOP_COLUMNS)
     empty = statuses.where(F.col("_keep") == 0).select(
         "request_id", "status", _typed_null("rank", "int"), _typed_null("movieId", "bigint"),
@@ -172,8 +172,8 @@ def top_by_genre_batch(movies: DataFrame, requests: DataFrame,
     Statuses: invalid (bad top_n, missing or empty genre), no_data (empty
     catalog), no_match, ok.  Kept entries give one row each with their rank;
     a request without entries gives one row with null rank and movie columns.
-    Runs two small actions: whether the catalog is empty (unless the caller
-    says), and the largest number of entries any request keeps.
+    Runs one small action: whether the catalog is empty (unless the caller
+    says).
     """
     if catalog_empty is None:
         catalog_empty = movies.isEmpty()

@@ -1,30 +1,17 @@
 """Exact row numbering within groups, safe for very large or skewed groups.
 
 A window ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends a whole
-group to one task.  That is fine when only the first few rows of each group
-are needed: Spark then inserts a partial ``WindowGroupLimit`` before the
-shuffle, so each task ships at most `bound` rows per group.  When every row of
-a group needs its position (negative limits, random draws over a whole pool),
-one popular genre could hold a third of all rows, so positions are computed
-from a range-partitioned sort instead:
-
-1. range-partition and sort by (key, order); a hot key is spread over many
-   partitions of similar size;
-2. tag each row with its partition and its index inside the partition;
-3. per (partition, key): the first index and the row count - a table of at
-   most (#partitions + #keys) rows;
-4. a running sum of those counts over partitions gives each span's offset,
-   and position = index - first index + 1 + offset.
-
-Identical rows would all fall into one range (they tie on every key), so
-copies are first folded into (row, count) - map-side, before any shuffle -
-and handed out again in chunks of at most COPY_CHUNK copies; the chunk index
-breaks the tie, so even a row repeated a third of all times is spread over
-many tasks.
-
-The tagged rows are checkpointed to the session's checkpoint folder before
-they are read twice, so both reads see the same partitioning even when a task
-is retried.
+group to one task, and one popular genre can hold a third of all rows.  So a
+group is divided into buckets that keep its order, such as release years:
+
+1. rows are counted per (key, bucket), map-side first;
+2. a running sum of the counts gives each bucket's offset in its group;
+3. with a limit, buckets that begin behind it are dropped where they are read;
+4. the rows left are numbered within their bucket and moved by its offset.
+
+Any limit takes this one way, and nothing is collected or checkpointed.
+Identical rows all fall into one bucket, so they are folded into (row, count)
+before they are numbered and handed out again in chunks of at most COPY_CHUNK.
 """
 
 from __future__ import annotations
@@ -34,12 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_folder
-
-# Largest bound for which Spark applies the partial per-group limit
-# (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
-WINDOW_LIMIT_THRESHOLD = 1000
-
 # Most copies of one row that travel together as one chunk.
 COPY_CHUNK = 1024
 
@@ -48,10 +29,6 @@ COPY_CHUNK = 1024
 DRAW_BUCKETS = 1024
 
 
-def _key_cols(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k).asc_nulls_first() for k in keys]
-
-
 def fold_copies(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Identical rows as one row per chunk: the row, `_chunk` (0, 1, ...) and
     `_copies` (at most `chunk`).  The count is aggregated map-side first."""
@@ -72,51 +49,41 @@ def unfold_copies(df: DataFrame) -> DataFrame:
 
 
 def number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  name: str = "rank", bound: int | None = None) -> DataFrame:
+                  name: str = "rank", bound: int | str | None = None,
+                  bucket: Column | None = None) -> DataFrame:
     """Add `name`, the 1-based position of each row within its `keys` group.
 
     `order` should be a total order of the rows' values (rows that tie on it
-    must be interchangeable).  With `bound` set, only rows with position
-    <= bound are returned, and a small bound takes the windowed path with a
-    partial per-group limit.  `keys` may be empty for one global numbering.
-    Null keys form their own group.  The range path runs one eager
-    checkpoint of the rows to be numbered.
+    must be interchangeable).  `bucket` is an expression without nulls whose
+    ascending order agrees with `order`; groups too large for one task need
+    it.  With `bound`, a number or the name of a column that is constant in
+    each group, only rows with position <= bound are returned.  `keys` may be
+    empty for one global numbering.  Null keys form their own group.
     """
-    keys = list(keys)
-    if bound is not None and bound <= 0:
-        return df.withColumn(name, F.lit(None).cast("int")).where(F.lit(False))
-    if bound is not None and bound <= WINDOW_LIMIT_THRESHOLD:
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= bound)
-
-    checkpoint_folder(df.sparkSession)
-    sort_cols = _key_cols(keys) + list(order)
-    chunk_sort = sort_cols + [F.col("_chunk").asc()]
-    # Chunks are range-partitioned and sorted, then expanded in place: copies
-    # stay next to each other, and the partition order is the group order.
-    tagged = (unfold_copies(fold_copies(df)
-                            .repartitionByRange(*chunk_sort)
-                            .sortWithinPartitions(*chunk_sort))
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    spans = tagged.groupBy("_part", *keys).agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = (Window.partitionBy(*keys).orderBy("_part")
+    keys, columns = list(keys), df.columns
+    limit = F.lit(None) if bound is None else F.col(bound) if isinstance(bound, str) else F.lit(bound)
+    rows = df.withColumn("_bucket", F.lit(0) if bucket is None else bucket)
+    sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"),
+                                               F.first(limit).alias("_limit"))
+    earlier = (Window.partitionBy(*keys).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.select(
-        F.col("_part").alias("_span_part"),
-        *[F.col(k).alias(f"_span_{k}") for k in keys],
-        "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    cond = [tagged["_part"] == spans["_span_part"]]
-    cond += [tagged[k].eqNullSafe(spans[f"_span_{k}"]) for k in keys]
-    numbered = tagged.join(spans, cond, "inner").withColumn(
-        name, (F.col("_idx") - F.col("_first") + 1 + F.col("_before")).cast("int"))
+    offsets = sizes.select(
+        F.col("_bucket").alias("_o_bucket"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_limit",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    if bound is not None:
+        offsets = offsets.where(F.col("_offset") < F.col("_limit"))
+    cond = [rows["_bucket"] == offsets["_o_bucket"]]
+    cond += [rows[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys]
+    kept = fold_copies(rows.join(offsets, cond).select(*columns, "_bucket", "_offset", "_limit"))
+    before = (Window.partitionBy(*keys, "_bucket").orderBy(*order, "_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    first = F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0))
+    numbered = (kept.withColumn("_first", first)
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+                .withColumn(name, (F.col("_first") + F.col("_copy")).cast("int")))
     if bound is not None:
-        numbered = numbered.where(F.col(name) <= bound)
-    return numbered.drop("_part", "_idx", "_span_part", "_first", "_before",
-                         *[f"_span_{k}" for k in keys])
+        numbered = numbered.where(F.col(name) <= F.col("_limit"))
+    return numbered.select(*columns, name)
 
 
 def number_for_draws(df: DataFrame, keys: Sequence[str], columns: Sequence[str],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -17,33 +17,69 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
         "movieId", nan_to_null("rating").alias("rating"))
 
 
+def sum_columns() -> list[Column]:
+    """Aggregates of `rating`: rating_sum, rating_rest and num_ratings.
+
+    Decimal sums do not depend on the order of the rows, so a rebuild, a merge
+    and a stream over the same ratings agree to the last digit.  Ratings of a
+    billion and more (and infinite ones) do not fit and are summed as doubles.
+    """
+    usual = F.abs("rating") < 1e9
+    return [F.sum(F.when(usual, F.col("rating").cast("decimal(19,9)"))).cast("decimal(38,9)").alias("rating_sum"),
+            F.sum(F.when(~usual, F.col("rating"))).alias("rating_rest"),
+            F.count("rating").alias("num_ratings")]
+
+
 def rating_sums(ratings: DataFrame) -> DataFrame:
-    """Per movieId: sum and count of non-null, non-NaN ratings.
+    """Per movieId: sums and count of non-null, non-NaN ratings.
 
     Sums and counts merge by addition, which is what incremental and streaming
     maintenance of the gold table relies on.  The aggregation is partial
     (map-side) first, so a movie holding a large share of all ratings costs
     one row per task in the shuffle.
     """
-    return counted_ratings(ratings).groupBy("movieId").agg(
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("num_ratings"))
+    return counted_ratings(ratings).groupBy("movieId").agg(*sum_columns())
+
+
+def _mean() -> Column:
+    """The mean of summed ratings; null where none counts."""
+    total = F.coalesce(F.col("rating_sum").cast("double"), F.lit(0.0)) \
+        + F.coalesce("rating_rest", F.lit(0.0))
+    return F.when(F.col("num_ratings") > 0, total / F.col("num_ratings"))
 
 
 def summary_from_sums(sums: DataFrame) -> DataFrame:
-    """(movieId, rating_sum, num_ratings) to (movieId, average_rating, num_ratings)."""
-    return sums.select(
-        "movieId",
-        F.when(F.col("num_ratings") > 0,
-               F.col("rating_sum") / F.col("num_ratings")).alias("average_rating"),
-        F.col("num_ratings").cast("bigint").alias("num_ratings"))
+    """Rating sums to (movieId, average_rating, num_ratings)."""
+    return sums.select("movieId", _mean().alias("average_rating"),
+                       F.col("num_ratings").cast("bigint").alias("num_ratings"))
+
+
+def without_resends(ratings: DataFrame) -> DataFrame:
+    """Each rating once: rows that agree in user, movie, rating and time are resends."""
+    return ratings.select("userId", "movieId", "rating", "timestamp").distinct()
+
+
+def genre_ratings_by_month(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """month, genre, num_ratings, average_rating: how many ratings a genre got and their mean.
+
+    A rating counts once for each distinct genre that any catalog row of its
+    movie lists.  month is the first day of the rating's calendar month (UTC).
+    Ratings are summed per movie and month before they meet the genres, so a
+    movie with very many ratings brings one row for each month.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    monthly = ratings.where(F.col("movieId").isNotNull()).select(
+        "movieId", F.trunc(day, "month").alias("month"), nan_to_null("rating").alias("rating")) \
+        .where(F.col("rating").isNotNull()).groupBy("movieId", "month").agg(*sum_columns())
+    genres = movies.select("movieId", F.explode("genres").alias("genre")).distinct()
+    sums = monthly.join(genres, "movieId").groupBy("month", "genre").agg(
+        *[F.sum(c).alias(c) for c in ("rating_sum", "rating_rest", "num_ratings")])
+    return sums.select("month", "genre", "num_ratings", _mean().alias("average_rating"))
 
 
 def rating_summary(ratings: DataFrame) -> DataFrame:
     """Unrounded mean and count per non-null movieId of the rating log."""
-    return counted_ratings(ratings).groupBy("movieId").agg(
-        F.avg("rating").alias("average_rating"),
-        F.count("rating").alias("num_ratings"))
+    return summary_from_sums(rating_sums(ratings))
 
 
 def join_movie_ratings(movies: DataFrame, summary: DataFrame) -> DataFrame:

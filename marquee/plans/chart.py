@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from html import escape
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 BAR_HEIGHT = 28
 LABEL_WIDTH = 180
@@ -15,9 +12,10 @@ PLOT_WIDTH = 520
 MARGIN = 40
 
 
-def bar_chart_svg(rows, title: str = "Top 10 Most Common Movie Genres") -> str:
+def bar_chart_svg(rows, title: str | None = None) -> str:
     """Horizontal bar chart of (label, value) pairs, drawn top to bottom."""
     rows = list(rows)
+    title = title or f"The {len(rows)} genres with the most catalog entries"
     peak = max((v for _, v in rows), default=0) or 1
     height = MARGIN * 2 + BAR_HEIGHT * len(rows) + 30
     width = LABEL_WIDTH + PLOT_WIDTH + MARGIN * 2
@@ -32,28 +30,23 @@ def bar_chart_svg(rows, title: str = "Top 10 Most Common Movie Genres") -> str:
         out.append(f'<text x="{MARGIN + LABEL_WIDTH - 6}" y="{y + BAR_HEIGHT * 0.65}" '
                    f'text-anchor="end">{escape(str(label))}</text>')
         out.append(f'<rect x="{MARGIN + LABEL_WIDTH}" y="{y + 3}" width="{w:.1f}" '
-                   f'height="{BAR_HEIGHT - 6}" fill="skyblue"/>')
+                   f'height="{BAR_HEIGHT - 6}" fill="#4c78a8"/>')
         out.append(f'<text x="{MARGIN + LABEL_WIDTH + w + 4:.1f}" y="{y + BAR_HEIGHT * 0.65}">'
                    f'{value}</text>')
     axis_y = MARGIN + BAR_HEIGHT * len(rows) + 20
     out.append(f'<text x="{MARGIN + LABEL_WIDTH + PLOT_WIDTH / 2}" y="{axis_y}" '
-               f'text-anchor="middle">Number of Movies</text>')
+               f'text-anchor="middle">Catalog entries</text>')
     out.append("</svg>")
     return "\n".join(out)
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> str:
-    """Write one small text document; local paths directly, others via Spark.
-
-    Returns the path written.  On a distributed file system the document is
-    written as a one-row text dataset (a folder with one part file).
-    """
-    scheme = urlparse(path).scheme
-    if scheme in ("", "file"):
-        local = urlparse(path).path if scheme == "file" else path
-        os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
-        with open(local, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return path
-    spark.range(1).select(F.lit(text).alias("value")).write.mode("overwrite").text(path)
+    """Write one small text document to `path`, on the file system that Spark uses for it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
     return path

@@ -4,7 +4,8 @@
 raw_ratings and query_requests (see marquee.sources.tables).  Every function
 returns a DataFrame over the whole tables.  Jobs that write files do so in a
 fresh folder under the session's checkpoint folder (spark.checkpoint.dir),
-which on a cluster is shared storage.
+which on a cluster is shared storage.  Jobs whose results others read, or that
+go on where they stopped, take that folder as `root`.
 """
 
 from __future__ import annotations
@@ -84,10 +85,10 @@ def approx_top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.approx_top_genres(_movies(spark, base_dir))
 
 
-def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_catalog(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Raw catalog to the processed layer; returns the cleaned rows."""
-    root = work_folder(spark, "ingest_catalog")
-    return layers.ingest_catalog(spark, tables.raw_movies(spark, base_dir), root)
+    root = root or work_folder(spark, "ingest_catalog")
+    return layers.ingest_catalog(spark, tables.stored_table(spark, base_dir, "raw_movies"), root)
 
 
 def movie_id_title_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,16 +127,29 @@ def join_movie_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         _movies(spark, base_dir), ratings.rating_summary(tables.raw_ratings(spark, base_dir)))
 
 
-def movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+def movie_analytics(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The gold job: the cleaned catalog is stored in the processed layer,
     then read back with its declared types, joined with the rating
     summaries, and written as Parquet and CSV; returns the stored gold."""
-    root = work_folder(spark, "gold")
+    root = root or work_folder(spark, "gold")
     files.write_parquet(_movies(spark, base_dir), layers.Layout(root).movies)
     gold, _ = layers.build_gold(spark, root, tables.raw_ratings(spark, base_dir))
     return gold
 
 
+def rating_log_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The gold job with every resent rating counted once; returns the stored gold."""
+    root = root or work_folder(spark, "gold_dedup")
+    files.write_parquet(_movies(spark, base_dir), layers.Layout(root).movies)
+    gold, _ = layers.build_gold(spark, root, ratings.without_resends(tables.raw_ratings(spark, base_dir)))
+    return gold
+
+
+def genre_ratings_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and mean of ratings per genre and calendar month."""
+    return ratings.genre_ratings_by_month(_movies(spark, base_dir), tables.raw_ratings(spark, base_dir))
+
+
 def filter_highly_rated(spark: SparkSession, base_dir: str) -> DataFrame:
     """The recommendation pool: gold rows with mean > 4.0 and count > 50."""
     return ratings.filter_highly_rated(_gold(spark, base_dir))
@@ -153,21 +167,21 @@ def gold_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.scan_analytics_csv(spark, path)
 
 
-def build_all_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_all_layers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Raw catalog -> processed layer -> gold -> genre report; returns gold."""
-    root = work_folder(spark, "layers")
-    gold, _ = layers.build_all_layers(spark, tables.raw_movies(spark, base_dir),
+    root = root or work_folder(spark, "layers")
+    gold, _ = layers.build_all_layers(spark, tables.stored_table(spark, base_dir, "raw_movies"),
                                       tables.raw_ratings(spark, base_dir), root)
     return gold
 
 
-def merge_new_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def merge_new_ratings(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Gold from ratings before the cutoff, then the later ones merged in.
 
     The merge is run twice; the second run finds its batch in the ledger
     and changes nothing.
     """
-    store = merge.GoldStore(spark, work_folder(spark, "gold_store"))
+    store = merge.GoldStore(spark, root or work_folder(spark, "gold_store"))
     movies = _movies(spark, base_dir)
     all_ratings = tables.raw_ratings(spark, base_dir)
     store.apply(movies, all_ratings.where(F.col("timestamp") < MERGE_CUTOFF), "before-cutoff")
@@ -250,9 +264,9 @@ def request_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Streams --------------------------------------------------------------------------
 
-def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_ingest_catalog(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Catalog rows cleaned by a restartable stream; the processed catalog."""
-    root = work_folder(spark, "stream_catalog")
+    root = root or work_folder(spark, "stream_catalog")
     source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_movies"),
                                   schemas.RAW_MOVIES)
     movies, _ = catalog_stream.stream_ingest_catalog(spark, source, f"{root}/processed",
@@ -260,18 +274,18 @@ def stream_ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return movies
 
 
-def stream_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_genre_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Genre counts kept by a restartable stream; the stored counts."""
-    root = work_folder(spark, "stream_genre_counts")
+    root = root or work_folder(spark, "stream_genre_counts")
     source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_movies"),
                                   schemas.RAW_MOVIES)
     return catalog_stream.stream_genre_counts(spark, source, f"{root}/genre_counts",
                                               f"{root}/checkpoints")
 
 
-def stream_movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_movie_analytics(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Gold kept by a restartable stream over the rating log; the stored gold."""
-    root = work_folder(spark, "stream_gold")
+    root = root or work_folder(spark, "stream_gold")
     movies_path = f"{root}/movies.parquet"
     files.write_parquet(_movies(spark, base_dir), movies_path)
     movies = spark.read.schema(schemas.MOVIES).parquet(movies_path)
@@ -281,9 +295,9 @@ def stream_movie_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
                                                  f"{root}/checkpoints")
 
 
-def stream_answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_answer_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Requests answered by a restartable stream; the stored answers."""
-    root = work_folder(spark, "stream_answers")
+    root = root or work_folder(spark, "stream_answers")
     movies_path, gold_path = _snapshots(spark, base_dir, root)
     source = stream_parquet_table(spark, tables.table_path(base_dir, "query_requests"),
                                   schemas.QUERY_REQUESTS)

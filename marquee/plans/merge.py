@@ -2,7 +2,7 @@
 
 The store under a root folder keeps:
 
-    batches/<id>  movieId, rating_sum, num_ratings of one applied batch
+    batches/<id>  rating sums and counts per movie of one applied batch
     sums/         per-movie rating sums and counts, as a change log
     gold/         the gold table, as a change log
     ledger/       one row per applied batch: batch_id, version
@@ -18,7 +18,7 @@ previous version, so no rating is counted twice or lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -38,6 +38,11 @@ def _safe_name(batch_id: str) -> str:
     return "".join(c if c.isalnum() or c in "-_." else "_" for c in str(batch_id))
 
 
+def _added(name: str, data_type) -> Column:
+    """A sum of the batch and its stored value; null while neither has one."""
+    return F.coalesce(F.col(name) + F.col(f"old_{name}"), name, f"old_{name}").cast(data_type).alias(name)
+
+
 class GoldStore:
     """Stored gold kept current by applying rating batches (see module doc)."""
 
@@ -90,6 +95,7 @@ class GoldStore:
         are carried over unchanged.
         """
         latest, applied = self._state()
+        batch_id = str(batch_id)
         if batch_id in applied:
             return False
         version = 0 if latest is None else latest + 1
@@ -102,16 +108,10 @@ class GoldStore:
         if previous is None:
             touched = batch
         else:
-            old = previous.join(batch.select("movieId"), "movieId", "left_semi")
-            o_sum, b_sum = F.col("o.rating_sum"), F.col("b.rating_sum")
-            touched = old.alias("o").join(batch.alias("b"), "movieId", "full_outer").select(
-                "movieId",
-                # A sum stays null while the movie has no counted rating.
-                F.when(o_sum.isNull() & b_sum.isNull(), F.lit(None).cast("double"))
-                .otherwise(F.coalesce(o_sum, F.lit(0.0)) + F.coalesce(b_sum, F.lit(0.0)))
-                .alias("rating_sum"),
-                (F.coalesce(F.col("o.num_ratings"), F.lit(0))
-                 + F.coalesce(F.col("b.num_ratings"), F.lit(0))).alias("num_ratings"))
+            # One join: the batch's movies with what is stored of them.
+            old = previous.select(*[F.col(c).alias(f"old_{c}") for c in previous.columns])
+            touched = batch.join(old, F.col("movieId") == F.col("old_movieId"), "left").select(
+                "movieId", *[_added(f.name, f.dataType) for f in schemas.RATING_SUMS.fields[1:]])
         touched_path = f"{self.root}/touched/v={version}"
         files.write_parquet(touched, touched_path)
         touched = self.spark.read.schema(schemas.RATING_SUMS).parquet(touched_path)

@@ -39,12 +39,31 @@ class MissingColumnsError(ValueError):
     """A table lacks columns a job requires."""
 
 
-def require_columns(df: DataFrame, names) -> DataFrame:
-    """Check that every name is a column (case-sensitive); select them by name."""
-    missing = [n for n in names if n not in df.columns]
+def require_columns(df: DataFrame, names, header: list[str] | None = None) -> DataFrame:
+    """Check that every name is a column (case-sensitive); select them by place.
+
+    A further column that differs only in case does no harm.  header: the
+    columns' names in their file, where the reader had to change them.
+    """
+    found = header or df.columns
+    missing = [n for n in names if n not in found]
     if missing:
         raise MissingColumnsError(f"missing required columns: {missing}")
-    return df.select(*[F.col(f"`{n}`") for n in names])
+    by_place = df.toDF(*[f"_{i}" for i in range(len(found))])
+    return by_place.select(*[F.col(f"_{found.index(n)}").alias(n) for n in names])
+
+
+def csv_header(df: DataFrame) -> list[str]:
+    """The header names of a CSV table.
+
+    The reader adds their place to names that differ only in case (movieId0,
+    MOVIEID1); this takes it off again.
+    """
+    names = df.columns
+    bare = [n.removesuffix(str(i)) for i, n in enumerate(names)]
+    changed = [n != b for n, b in zip(names, bare)]
+    repeated = [b.lower() for b, c in zip(bare, changed) if c]
+    return [b if c and repeated.count(b.lower()) > 1 else n for n, b, c in zip(names, bare, changed)]
 
 
 def empty_table(spark: SparkSession, schema) -> DataFrame:
@@ -70,7 +89,7 @@ def scan_movies_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     """
     options = dict(CSV_READ_OPTIONS, multiLine=str(multi_line).lower())
     raw = spark.read.options(**options).csv(path)
-    return require_columns(raw, ("movieId", "title", "genres"))
+    return require_columns(raw, ("movieId", "title", "genres"), csv_header(raw))
 
 
 def scan_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType) -> DataFrame:
@@ -86,7 +105,8 @@ def scan_or_empty(spark: SparkSession, path: str, reader, schema: T.StructType)
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings CSV with a header; columns cast by name; NaN read as null."""
     raw = spark.read.options(**dict(CSV_READ_OPTIONS, multiLine="false")).csv(path)
-    return require_columns(raw, ("userId", "movieId", "rating", "timestamp")).select(
+    return require_columns(raw, ("userId", "movieId", "rating", "timestamp"),
+                           csv_header(raw)).select(
         F.col("userId").try_cast("bigint").alias("userId"),
         F.col("movieId").try_cast("bigint").alias("movieId"),
         nan_to_null(F.col("rating").try_cast("double")).alias("rating"),

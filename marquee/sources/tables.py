@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
+from marquee.sources.paths import path_exists
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,6 +26,12 @@ def raw_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return _typed(spark.read.parquet(table_path(base_dir, "raw_movies")), schemas.RAW_MOVIES)
 
 
+def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
+    """The table as it is stored, for jobs that check its columns; None if it is missing."""
+    path = table_path(base_dir, name)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
 def raw_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rating log: userId, movieId, rating, timestamp (seconds, UTC)."""
     return _typed(spark.read.parquet(table_path(base_dir, "raw_ratings")), schemas.RAW_RATINGS)

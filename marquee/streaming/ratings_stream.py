@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators.ratings import (
     GOLD_COLUMNS,
-    counted_ratings,
     gold_from_summary,
+    rating_sums,
     summary_from_sums,
 )
 from marquee.sources.files import empty_table
@@ -39,14 +38,12 @@ def stream_movie_analytics(spark: SparkSession, movies: DataFrame, source: DataF
     """
     gold_log = ChangeLog(spark, f"{root.rstrip('/')}/gold", "movieId", schemas.GOLD,
                          compact_every)
-    totals = counted_ratings(source).groupBy("movieId").agg(
-        F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("num_ratings"))
+    totals = rating_sums(source)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         # The batch is read more than once on full batches; keep it rather
         # than run the stateful aggregation again.
-        changed = changed.select("movieId", "rating_sum", "num_ratings").persist()
+        changed = changed.persist()
         try:
             updated = gold_from_summary(movies, summary_from_sums(changed), min_ratings)
             gold_log.write(updated.select(*GOLD_COLUMNS), batch_id)

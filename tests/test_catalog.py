@@ -1,15 +1,16 @@
 """Catalog cleaning, genre vocabulary and genre counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog
 
-# The four-row catalog sample the original unit tests were written against.
+# Made-up catalog rows.
 SAMPLE = [
-    ("1", "Toy Story (1995)", "Adventure|Animation|Children"),
-    ("2", "Jumanji (1995)", "Adventure|Fantasy"),
-    ("3", "Grumpier Old Men (1995)", "(no genres listed)"),
-    ("4", "Heat (1995)", "Action|Crime|Thriller"),
+    ("11", "Night Ferry (1987)", "Drama|Mystery|Thriller"),
+    ("12", "Paper Kites (2003)", "Drama|Animation"),
+    ("13", "The Long Survey (1987)", "(no genres listed)"),
+    ("14", "Copper Hill (1999)", "Crime|Western"),
 ]
 
 
@@ -19,15 +20,14 @@ def raw(spark, rows=SAMPLE):
 
 def test_unique_genres_sample(spark):
     got = catalog.unique_genres(raw(spark)).orderBy("position").collect()
-    assert [r["genre"] for r in got] == ["Action", "Adventure", "Animation", "Children",
-                                         "Crime", "Fantasy", "Thriller"]
-    assert [r["position"] for r in got] == list(range(1, 8))
+    assert [r["genre"] for r in got] == ["Animation", "Crime", "Drama", "Mystery", "Thriller", "Western"]
+    assert [r["position"] for r in got] == list(range(1, 7))
 
 
 def test_clean_movies_sample(spark):
     rows = {r["movieId"]: r for r in catalog.clean_movies(raw(spark)).collect()}
-    assert tuple(rows[1]) == (1, "Toy Story", 1995, ["Adventure", "Animation", "Children"])
-    assert tuple(rows[3]) == (3, "Grumpier Old Men", 1995, ["(no genres listed)"])
+    assert tuple(rows[11]) == (11, "Night Ferry", 1987, ["Drama", "Mystery", "Thriller"])
+    assert tuple(rows[13]) == (13, "The Long Survey", 1987, ["(no genres listed)"])
 
 
 def test_clean_movies_odd_rows(spark):
@@ -48,7 +48,7 @@ def test_vocabulary_is_exact_and_sorted(spark):
 
 
 def test_genre_counts_law(spark):
-    rows = SAMPLE + [("4", "Heat (1995)", "Action|Crime|Thriller"), ("5", "X", "Crime|Crime")]
+    rows = SAMPLE + [("14", "Copper Hill (1999)", "Crime|Western"), ("15", "X", "Crime|Crime")]
     movies = catalog.clean_movies(raw(spark, rows))
     counts = {r["genre"]: r["num_movies"] for r in catalog.genre_counts(movies).collect()}
     assert counts["Crime"] == 4 and counts["(no genres listed)"] == 1
@@ -120,3 +120,18 @@ def test_large_vocabulary_takes_the_range_numbering(spark):
     expected = sorted(t for t in tokens if t != "(no genres listed)")
     assert [r["genre"] for r in got] == expected
     assert [r["position"] for r in got] == list(range(1, len(expected) + 1))
+
+
+def test_a_bad_id_fails_every_genre_count(spark):
+    movies = catalog.clean_movies(raw(spark, SAMPLE + [("abc", "Bad id", "Drama")]))
+    for count in (catalog.genre_counts, catalog.genre_distribution, catalog.approx_top_genres):
+        with pytest.raises(Exception, match="not integer text"):
+            count(movies).collect()
+
+
+def test_sketch_counts_stay_exact_beside_a_long_tail(spark):
+    # Made up: three common genres among many tokens that occur once.
+    common = spark.range(600).selectExpr("id movieId", "array(concat('g', id % 3)) genres")
+    rare = spark.range(1000, 41000).selectExpr("id movieId", "array(concat('rare', id)) genres")
+    top = catalog.approx_top_genres(common.union(rare), k=3, max_items_tracked=1024).collect()
+    assert {(r["genre"], r["num_movies"]) for r in top} == {("g0", 200), ("g1", 200), ("g2", 200)}

@@ -89,7 +89,7 @@ def test_genre_chart_draws_the_table(spark, sample):
     rows = dataset_jobs.genre_chart(spark, folder).collect()
     path = rows[0]["chart_path"]
     svg = open(path, encoding="utf-8").read() if os.path.exists(path) else ""
-    assert svg.startswith("<svg") and svg.count('fill="skyblue"') == len(rows)
+    assert svg.startswith("<svg") and svg.count('fill="#4c78a8"') == len(rows)
 
 
 def test_draws_do_not_depend_on_shuffle_settings(spark, data_root):

@@ -1,6 +1,7 @@
 """Sources and sinks: exact round trips and the ingestion job's guards."""
 
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +160,22 @@ def test_report_is_skipped_for_an_empty_catalog(spark, scratch):
     spark.createDataFrame([], schemas.MOVIES).write.parquet(layers.Layout(root).movies)
     assert layers.genre_report(spark, root) is None
     assert not os.path.exists(layers.Layout(root).report_table)
+
+
+def test_a_column_that_differs_only_in_case_does_no_harm(spark, scratch):
+    (path := pathlib.Path(scratch, "movies.csv")).write_text("MOVIEID,movieId,title,genres\nx,1,A (2000),Drama\n")
+    assert [tuple(r) for r in files.scan_movies_csv(spark, str(path)).collect()] == [("1", "A (2000)", "Drama")]
+    path.write_text("movieid,title,genres\n1,A,Drama\n")
+    with pytest.raises(files.MissingColumnsError):
+        files.scan_movies_csv(spark, str(path))
+
+
+def test_ingestion_job_checks_its_input(spark, scratch):
+    from marquee.plans import dataset_jobs
+
+    assert dataset_jobs.ingest_catalog(spark, scratch).count() == 0
+    for names in (("movieid", "title", "genres"), ("movieId", "title")):
+        folder = f"{scratch}/{len(names)}"
+        spark.createDataFrame([("1",) * len(names)], list(names)).write.parquet(f"{folder}/raw_movies.parquet")
+        assert dataset_jobs.ingest_catalog(spark, folder, f"{folder}/out").count() == 0
+        assert not pathlib.Path(folder, "out").exists()

@@ -229,3 +229,16 @@ def test_batch_mixes_small_and_large_limits(spark):
                        if r["request_id"] == rid)
         assert batch == single, rid
     assert sum(1 for r in answers if r["request_id"] == 1) == 1202
+
+
+def test_long_and_short_limits_take_one_way(spark):
+    # Made up: more entries than a thousand, some of one year, some without a year.
+    movies = spark.range(1100).selectExpr(
+        "id movieId", "concat('t', id) title", "if(id % 7 = 0, null, cast(1990 + id % 5 as int)) year",
+        "array('Drama') genres")
+    longest = [tuple(r) for r in lookups.top_by_genre(movies, "drama", 1100).orderBy("rank").collect()]
+    assert [r[0] for r in longest] == list(range(1, 1101))
+    for n in (3, 1000, 1001):
+        assert [tuple(r) for r in lookups.top_by_genre(movies, "drama", n).orderBy("rank").collect()] == longest[:n]
+    plan = lookups.top_by_genre(movies, "drama", 1001)._jdf.queryExecution().toString()
+    assert "ExistingRDD" not in plan

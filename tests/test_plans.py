@@ -1,6 +1,8 @@
 """Physical plan checks: no Python UDFs, no Cartesian products, pushdown,
 partial aggregation, and per-group limits before the shuffle."""
 
+import re
+
 import pytest
 
 from marquee.operators import catalog, lookups, ratings
@@ -22,7 +24,7 @@ def test_gold_plan(spark, folder):
     text = plan(gold)
     assert "PythonUDF" not in text and "BatchEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    assert "partial_avg" in text and "partial_count" in text
+    assert "partial_sum" in text and "partial_count" in text
     assert "PushedFilters: [IsNotNull(movieId)]" in text
     # Only the two rating columns the job uses are read.
     assert "ReadSchema: struct<movieId:bigint,rating:double>" in text
@@ -31,7 +33,8 @@ def test_gold_plan(spark, folder):
 def test_top_of_every_genre_limits_before_shuffle(spark, folder):
     movies = catalog.clean_movies(tables.raw_movies(spark, folder))
     text = plan(lookups.top_by_every_genre(movies))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    # Years are counted in every task, and those behind the limit never join.
+    assert "partial_count" in text and re.search(r"Filter .*_offset#\d+L < .*_limit#\d+", text)
 
 
 def test_lookups_have_no_pairwise_joins(spark, folder):
@@ -49,7 +52,9 @@ def test_lookups_have_no_pairwise_joins(spark, folder):
 def test_single_lookups_keep_a_few_rows_per_task(spark, folder):
     movies = catalog.clean_movies(tables.raw_movies(spark, folder))
     gold = ratings.movie_analytics(movies, tables.raw_ratings(spark, folder))
-    assert "TakeOrderedAndProject(limit=25" in plan(lookups.top_by_genre(movies, "drama", 25))
+    for n in (25, 1001):
+        text = plan(lookups.top_by_genre(movies, "drama", n))
+        assert "partial_count" in text and re.search(r"Filter .*_offset#\d+L < .*_limit#\d+", text)
     assert "TakeOrderedAndProject(limit=1" in plan(lookups.recommend(gold, "comedy", seed=1))
     assert "TakeOrderedAndProject(limit=10" in plan(catalog.genre_distribution(movies))
 

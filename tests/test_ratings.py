@@ -1,5 +1,7 @@
 """Rating summaries, the gold table and the recommendation pool."""
 
+import random
+
 import pytest
 
 from marquee.operators import catalog, ratings
@@ -64,3 +66,29 @@ def test_duplicate_catalog_id_gets_summary_twice(spark, tables):
     movies, rs = tables
     joined = ratings.join_movie_ratings(movies, ratings.rating_summary(rs))
     assert joined.where("movieId = 1").count() == 2
+
+
+def test_means_do_not_depend_on_the_order_of_ratings(spark):
+    rnd = random.Random(5)
+    rows = [(m, rnd.randrange(1, 51) / 10) for m in range(100) for _ in range(20)]
+    results = []
+    for _ in range(3):
+        rnd.shuffle(rows)
+        log = spark.createDataFrame(rows, "movieId long, rating double").repartition(rnd.randrange(2, 9))
+        results.append(sorted(map(tuple, ratings.rating_summary(log).collect())))
+    assert results[0] == results[1] == results[2]
+
+
+def test_resends_count_once_and_months_follow_utc(spark):
+    # Made up: a resend of a null, a NaN and a usual rating, and one at the end of a month.
+    rows = [(1, 5, 4.0, 1580515199), (1, 5, 4.0, 1580515199), (1, 5, 3.0, 1580515200), (2, 5, None, 7), (2, 5, None, 7),
+            (3, 5, float("nan"), 9), (3, 5, float("nan"), 9), (4, None, 2.0, 9), (4, 6, 1.0, 9)]
+    log = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    once = ratings.without_resends(log)
+    assert once.count() == 6
+    assert {tuple(r) for r in ratings.rating_summary(once).collect()} == {(5, 3.5, 2), (6, 1.0, 1)}
+    movies = spark.createDataFrame([(5, ["a", "a", "b"]), (5, ["b"]), (7, ["c"])], "movieId long, genres array<string>")
+    found = {(str(r.month), r.genre): (r.num_ratings, r.average_rating)
+             for r in ratings.genre_ratings_by_month(movies, log).collect()}
+    assert found == {(m, g): v for g in "ab" for m, v in
+                     (("2020-01-01", (2, 4.0)), ("2020-02-01", (1, 3.0)))}
