@@ -9,6 +9,10 @@ from marquee.operators import catalog, lookups, ratings
 from marquee.sources import tables
 
 
+# A bucket's offset in its group is compared with the limit before the join.
+BEHIND_LIMIT = re.compile(r"Filter .*coalesce\(_we\d+#\d+L, 0\) < cast\(_limit#\d+")
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -34,7 +38,7 @@ def test_top_of_every_genre_limits_before_shuffle(spark, folder):
     movies = catalog.clean_movies(tables.raw_movies(spark, folder))
     text = plan(lookups.top_by_every_genre(movies))
     # Years are counted in every task, and those behind the limit never join.
-    assert "partial_count" in text and re.search(r"Filter .*_offset#\d+L < .*_limit#\d+", text)
+    assert "partial_count" in text and BEHIND_LIMIT.search(text)
 
 
 def test_lookups_have_no_pairwise_joins(spark, folder):
@@ -54,7 +58,7 @@ def test_single_lookups_keep_a_few_rows_per_task(spark, folder):
     gold = ratings.movie_analytics(movies, tables.raw_ratings(spark, folder))
     for n in (25, 1001):
         text = plan(lookups.top_by_genre(movies, "drama", n))
-        assert "partial_count" in text and re.search(r"Filter .*_offset#\d+L < .*_limit#\d+", text)
+        assert "partial_count" in text and BEHIND_LIMIT.search(text)
     assert "TakeOrderedAndProject(limit=1" in plan(lookups.recommend(gold, "comedy", seed=1))
     assert "TakeOrderedAndProject(limit=10" in plan(catalog.genre_distribution(movies))
 
