@@ -1,7 +1,7 @@
 """License scans: find license texts and notices in documents by patience alignment.
 
-A stretch of a document is aligned with a template on the words that occur
-once in both: the longest run of such anchors in the same order is kept, and
+A stretch of a document that can hold one copy of a template, but not two, is
+aligned with it on the words that occur once in both: the longest run of such anchors in the same order is kept, and
 the gaps between them are aligned in the same way.  The share of template
 words that are matched is the license's coverage, so a notice with other
 line breaks, punctuation or a few changed words is still found.
@@ -13,6 +13,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from importlib import resources
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,15 +50,33 @@ def license_words(text: str | None) -> list[bytes]:
 
 
 @cache
-def templates() -> list[tuple[str, list[bytes], frozenset[bytes]]]:
-    """Name, words and distinct words of every notice and license text, in order of name."""
+def templates() -> list[tuple[str, list[bytes], dict[bytes, list[tuple[int, int]]]]]:
+    """Name, words and `_shifts` of every notice and license text, in order of name."""
     folder = resources.files(__package__) / "templates"
     found = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir()
              if f.name.endswith(".txt")]
-    return [(name, words, frozenset(words)) for name, text in sorted([*found, *NOTICES])
+    return [(name, words, _shifts(words)) for name, text in sorted([*found, *NOTICES])
             for words in [license_words(text)]]
 
 
+def _slack(template: list[bytes]) -> int:
+    """How many words may be inserted in a copy; fewer than the template has, so copies stay apart."""
+    return int(len(template) * STRETCH) + 2 - len(template)
+
+
+def _shifts(template: list[bytes]) -> dict[bytes, list[tuple[int, int]]]:
+    """For each word, how far from its place in a text a copy's stretch can begin (first, last)."""
+    slack = _slack(template)
+    out: dict[bytes, list[tuple[int, int]]] = {}
+    for j in range(len(template) - 1, -1, -1):
+        own = out.setdefault(template[j], [])
+        if own and own[-1][1] >= -j - slack - 1:
+            own[-1] = own[-1][0], -j
+        else:
+            own.append((-j - slack, -j))
+    return out
+
+
 def longest_increasing(values: list[int]) -> list[int]:
     """Positions of a longest strictly increasing subsequence, by patience sorting."""
     tops: list[int] = []
@@ -90,11 +109,11 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     gaps = [(0, len(text), 0, len(template))]
     while gaps:
         a, b, c, d = gaps.pop()
-        # Equal words at either end of a gap belong together.
-        while a < b and c < d and text[a] == template[c]:
+        # Equal words next to a matched place belong together.
+        while 0 < c < d and a < b and text[a] == template[c]:
             matched.append((a, c))
             a, c = a + 1, c + 1
-        while a < b and c < d and text[b - 1] == template[d - 1]:
+        while c < d < len(template) and a < b and text[b - 1] == template[d - 1]:
             b, d = b - 1, d - 1
             matched.append((b, d))
         if a == b or c == d:
@@ -110,23 +129,37 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def _stretches(text: list[bytes], wanted: frozenset[bytes], size: int, least: float) -> Iterator[tuple[int, int]]:
-    """Stretches around each `size` words that hold enough of the wanted words.
+def _copies(text: list[bytes], template: list[bytes], shifts: dict[bytes, list[tuple[int, int]]],
+            coverage: float) -> Iterator[list[tuple[int, int]]]:
+    """Matched places (in text, in template) of each copy of a template, from left to right.
 
-    Such words can begin too early, at a common word before the license, so a
-    stretch goes on for up to `size` words.
+    Every word of the text votes for the starts of the stretches in which it
+    can stand for a word of the template.  Where enough words agree, the
+    stretch is aligned, and the search goes on after the match.
     """
-    hits = [i for i, w in enumerate(text) if w in wanted]
-    first = i = 0
-    while i < len(hits):
-        while hits[i] - hits[first] >= size:
-            first += 1
-        if i - first + 1 >= least:
-            end = min(hits[i] + size, len(text))
-            yield hits[first], end
-            first = i = bisect_left(hits, end)
+    least, slack = coverage * len(template), _slack(template)
+    # Stretches can begin before the text if its license lacks the first words.
+    before = len(template) + slack
+    change = [0] * (len(text) + before + 1)
+    for i, word in enumerate(text, before):
+        for first, last in shifts.get(word, ()):
+            change[i + first] += 1
+            change[i + last + 1] -= 1
+    votes = list(accumulate(change))
+    at = done = 0
+    while at < len(votes):
+        if votes[at] < least:
+            at += 1
+            continue
+        at = max(range(at, min(at + slack + 1, len(votes))), key=votes.__getitem__)
+        start = max(at - before, done)
+        pairs = [(start + i, j) for i, j in align(text[start:at + len(template) + slack - before], template)]
+        if len(pairs) >= least:
+            yield pairs
+            done = pairs[-1][0] + 1
+            at = max(at + 1, done - slack + before)
         else:
-            i += 1
+            at += slack // 4 + 1
 
 
 def find_licenses(text: str | None, coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
@@ -138,15 +171,11 @@ def find_licenses(text: str | None, coverage: float = COVERAGE) -> list[tuple[st
     found = license_words(text)
     held = set(found)
     hits = []
-    for name, template, distinct in templates():
-        if len(distinct & held) < coverage * len(distinct) - (1 - coverage) * (len(template) - len(distinct)):
+    for name, template, shifts in templates():
+        if len(template) - len(shifts.keys() - held) < coverage * len(template):
             continue
-        size = int(len(template) * STRETCH) + 2
-        for start, end in _stretches(found, distinct, size, coverage * len(template)):
-            pairs = align(found[start:end], template)
-            share = len(pairs) / len(template)
-            if share >= coverage:
-                hits.append((-len(pairs), -share, name, start + pairs[0][0], start + pairs[-1][0] + 1))
+        for pairs in _copies(found, template, shifts, coverage):
+            hits.append((-len(pairs), -len(pairs) / len(template), name, pairs[0][0], pairs[-1][0] + 1))
     kept: list[tuple[str, float, int, int]] = []
     for _, share, name, start, end in sorted(hits):
         if all(end <= s or e <= start for _, _, s, e in kept):

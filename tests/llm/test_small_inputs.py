@@ -205,6 +205,20 @@ def test_license_found_despite_changes():
     assert find("A license to walk under the trees") == find(None) == find("") == []
 
 
+@pytest.mark.parametrize("copies", [1, 2, 3])
+def test_licenses_in_a_row_are_all_found(copies):
+    texts = {n: " ".join(w.decode() for w in t) for n, t, _ in license_alignment.templates() if len(t) > 60}
+    for name, text in texts.items():
+        # Made-up holders of the rights, and words before and after.
+        stack = "".join(f" Copyright (c) 201{i} Jane Doe {text}" for i in range(copies))
+        found = license_alignment.find_licenses("the sea of words " * 60 + stack + " and so on to the end" * 60)
+        assert [(f[0], f[1]) for f in found] == [(name, 1.0)] * copies
+        size = len(text.split())
+        assert [f[2] for f in found] == [240 + 5 + i * (size + 5) for i in range(copies)]
+    notice = "All rights reserved. " * copies
+    assert len(license_alignment.find_licenses(f"one {notice} two")) == copies
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicate_groups(none).count() == 0
