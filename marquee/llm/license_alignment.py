@@ -4,43 +4,29 @@ A stretch of a document that can hold one copy of a template, but not two, is
 aligned with it on the words that occur once in both: the longest run of such anchors in the same order is kept, and
 the gaps between them are aligned in the same way.  The share of template
 words that are matched is the license's coverage, so a notice with other
-line breaks, punctuation or a few changed words is still found.
+line breaks, punctuation or a few changed words is still found.  The words that
+tell versions and variants apart, such as a version number, have to be matched.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from importlib import resources
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.license_notices import NOTICES
+
 COVERAGE = 0.8
 # A license may be spread over this many times the template's words, and two more.
 STRETCH = 1.25
-
-# Short notices by SPDX name; the longer texts are in the folder `templates`.
-NOTICES = (
-    ("MIT", "Released under the MIT License"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Released under the BSD License"),
-    ("CC0-1.0", "Licensed under CC0 1.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-)
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -49,14 +35,38 @@ def license_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_LETTERS).lower().split() if text else []
 
 
+class Traits(NamedTuple):
+    """What a text must have to hold a copy of a template."""
+
+    # For each word, how far from its place in a text a copy's stretch can begin (first, last).
+    shifts: dict[bytes, list[tuple[int, int]]]
+    # Places (first, last) of the template's words that must stand in the text side by side.
+    telling: list[tuple[int, int]]
+    # The words at these places.
+    needed: frozenset[bytes]
+
+
 @cache
-def templates() -> list[tuple[str, list[bytes], dict[bytes, list[tuple[int, int]]]]]:
-    """Name, words and `_shifts` of every notice and license text, in order of name."""
+def templates() -> list[tuple[str, list[bytes], Traits]]:
+    """Name, words and traits of every notice and license text, in order of name.
+
+    A file is named after its license; what follows an underscore tells its texts apart.
+    """
     folder = resources.files(__package__) / "templates"
-    found = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir()
+    found = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text(encoding="utf-8")) for f in folder.iterdir()
              if f.name.endswith(".txt")]
-    return [(name, words, _shifts(words)) for name, text in sorted([*found, *NOTICES])
-            for words in [license_words(text)]]
+    out = []
+    for name, text in sorted([*found, *NOTICES]):
+        words: list[bytes] = []
+        telling = []
+        for k, part in enumerate(re.split("[{}]", text)):
+            own = license_words(part)
+            if k % 2:
+                telling.append((len(words), len(words) + len(own) - 1))
+            words += own
+        out.append((name, words, Traits(
+            _shifts(words), telling, frozenset(w for first, last in telling for w in words[first:last + 1]))))
+    return out
 
 
 def _slack(template: list[bytes]) -> int:
@@ -65,7 +75,6 @@ def _slack(template: list[bytes]) -> int:
 
 
 def _shifts(template: list[bytes]) -> dict[bytes, list[tuple[int, int]]]:
-    """For each word, how far from its place in a text a copy's stretch can begin (first, last)."""
     slack = _slack(template)
     out: dict[bytes, list[tuple[int, int]]] = {}
     for j in range(len(template) - 1, -1, -1):
@@ -129,7 +138,13 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def _copies(text: list[bytes], template: list[bytes], shifts: dict[bytes, list[tuple[int, int]]],
+def _tells(pairs: list[tuple[int, int]], telling: list[tuple[int, int]]) -> bool:
+    place = {j: i for i, j in pairs}
+    return all(first in place and all(place.get(j) == place[first] + j - first for j in range(first, last + 1))
+               for first, last in telling)
+
+
+def _copies(text: list[bytes], template: list[bytes], traits: Traits,
             coverage: float) -> Iterator[list[tuple[int, int]]]:
     """Matched places (in text, in template) of each copy of a template, from left to right.
 
@@ -137,7 +152,9 @@ def _copies(text: list[bytes], template: list[bytes], shifts: dict[bytes, list[t
     can stand for a word of the template.  Where enough words agree, the
     stretch is aligned, and the search goes on after the match.
     """
-    least, slack = coverage * len(template), _slack(template)
+    least, slack, shifts = coverage * len(template), _slack(template), traits.shifts
+    if sum(map(shifts.__contains__, text)) < least:
+        return
     # Stretches can begin before the text if its license lacks the first words.
     before = len(template) + slack
     change = [0] * (len(text) + before + 1)
@@ -154,7 +171,7 @@ def _copies(text: list[bytes], template: list[bytes], shifts: dict[bytes, list[t
         at = max(range(at, min(at + slack + 1, len(votes))), key=votes.__getitem__)
         start = max(at - before, done)
         pairs = [(start + i, j) for i, j in align(text[start:at + len(template) + slack - before], template)]
-        if len(pairs) >= least:
+        if len(pairs) >= least and _tells(pairs, traits.telling):
             yield pairs
             done = pairs[-1][0] + 1
             at = max(at + 1, done - slack + before)
@@ -171,10 +188,11 @@ def find_licenses(text: str | None, coverage: float = COVERAGE) -> list[tuple[st
     found = license_words(text)
     held = set(found)
     hits = []
-    for name, template, shifts in templates():
-        if len(template) - len(shifts.keys() - held) < coverage * len(template):
+    for name, template, traits in templates():
+        least = coverage * len(template)
+        if len(found) < least or not traits.needed <= held or len(template) - len(traits.shifts.keys() - held) < least:
             continue
-        for pairs in _copies(found, template, shifts, coverage):
+        for pairs in _copies(found, template, traits, coverage):
             hits.append((-len(pairs), -len(pairs) / len(template), name, pairs[0][0], pairs[-1][0] + 1))
     kept: list[tuple[str, float, int, int]] = []
     for _, share, name, start, end in sorted(hits):

@@ -219,6 +219,25 @@ def test_licenses_in_a_row_are_all_found(copies):
     assert len(license_alignment.find_licenses(f"one {notice} two")) == copies
 
 
+def test_license_versions_and_variants_are_told_apart():
+    names = lambda text: [f[0] for f in license_alignment.find_licenses(text)]
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at "
+              "your option) any later version. This program is distributed in the hope that it will be useful, but "
+              "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+              "PURPOSE. See the GNU {} Public License for more details.")
+    for kind, version, name in (("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+                                ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0")):
+        assert names(header.format(kind, version, kind)) == [name]
+        assert names(f"It is licensed under the GNU {kind} Public License, version {version}.") == [name]
+    assert names("Licensed under CC BY 3.0") == ["CC-BY-3.0"]
+    assert names("Licensed under CC BY-SA 2.5") == ["CC-BY-SA-2.5"]
+    assert names("Released under the Walrus License") == names("Licensed under the Apache License, Version 1.1") == []
+    # Every text is found under its own name only, also where another one is a part of it.
+    for name, template, _ in license_alignment.templates():
+        assert names("one two " + " ".join(w.decode() for w in template) + " three") == [name]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert ngram_join.near_duplicate_groups(none).count() == 0
