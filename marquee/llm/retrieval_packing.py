@@ -1,7 +1,9 @@
 """Packing documents into training windows, each filled with related texts.
 
-Documents are dealt into shards of bounded size, and each shard has its own
-BM25 inverted index.  A window starts with a seed document and takes the
+Documents are dealt by their content into shards of bounded size: those that
+are most like the same few landmark documents meet, wherever they are stored.
+Each shard has its own BM25 inverted index, weighted by the document
+frequencies and the mean length of all documents.  A window starts with a seed document and takes the
 shard's unused documents in the order of their BM25 score for the seed until
 it is full.  The document that no longer fits is cut, and its rest stays
 available.  What remains of a shard at its end is cut into sequences whose
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import stored
 from marquee.llm.tokens import word_tokens
 
 WINDOW = 4096
@@ -26,6 +30,9 @@ END_OF_DOCUMENT = 2
 # A shard's documents and tokens: the bound on a task's memory.
 SHARD_DOCUMENTS = 2048
 SHARD_TOKENS = 4_000_000
+# Documents are sorted by their most similar landmarks, the first NEAREST of them in order.
+LANDMARKS, NEAREST = 64, 3
+LANDMARK_TOKENS = 50, 60_000
 # BM25's usual constants: saturation of repeated terms, weight of the length.
 K1, B = 1.2, 0.75
 
@@ -33,10 +40,50 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
+class Corpus(NamedTuple):
+    """Figures of all documents: their number, mean length, and how many have each token id."""
+
+    size: int
+    mean_length: float
+    frequencies: np.ndarray
+
+    def idf(self, terms: np.ndarray) -> np.ndarray:
+        df = self.frequencies[terms]
+        return np.log1p((self.size - df + 0.5) / (df + 0.5))
+
+
+class Landmarks:
+    """Documents to which all others are compared, as weighted terms."""
+
+    def __init__(self, ids: list[np.ndarray], corpus: Corpus):
+        self.idf = corpus.idf(np.arange(len(corpus.frequencies))).astype(np.float32)
+        self.weights = np.zeros((len(self.idf), len(ids)), np.float32)
+        for i, own in enumerate(ids):
+            terms, counts = np.unique(own, return_counts=True)
+            weight = np.log1p(counts) * self.idf[terms]
+            self.weights[terms, i] = weight / np.linalg.norm(weight)
+        # Each landmark is followed by the most similar one that is left.
+        alike = self.weights.T @ self.weights
+        order = [0] if ids else []
+        while len(order) < len(ids):
+            alike[:, order[-1]] = -1
+            order.append(int(alike[order[-1]].argmax()))
+        self.weights = np.ascontiguousarray(self.weights[:, order])
+
+    def code(self, ids: np.ndarray) -> int:
+        """The most similar landmarks as one number; like documents have the same or a near one."""
+        terms = np.unique(ids)
+        nearest = np.argsort(-(self.idf[terms] @ self.weights[terms]), kind="stable")[:NEAREST]
+        code = 0
+        for i in nearest.tolist():
+            code = code * LANDMARKS + i
+        return code
+
+
 class Shard:
     """A BM25 inverted index over token ids, from which documents are taken one by one."""
 
-    def __init__(self, ids: list[np.ndarray]):
+    def __init__(self, ids: list[np.ndarray], corpus: Corpus):
         n = len(ids)
         terms, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
         self.terms = terms
@@ -49,10 +96,9 @@ class Shard:
         known, self.first, df = np.unique(term[order], return_index=True, return_counts=True)
         self.last = self.first + df
         self.known = known
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean(), 1))
+        norm = K1 * (1 - B + B * lengths / corpus.mean_length)
         weight = count * (K1 + 1) / (count + norm[doc])
-        self.weights = weight[order] * np.repeat(idf, df)
+        self.weights = weight[order] * np.repeat(corpus.idf(known), df)
         self.unused = np.ones(n, bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -67,7 +113,7 @@ class Shard:
         return left[np.argsort(-score[left], kind="stable")]
 
 
-def pack_lengths(ids: list[np.ndarray], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack_lengths(ids: list[np.ndarray], window: int, corpus: Corpus) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of pieces (document, start, length) that cover each id once."""
     place = [0] * len(ids)
     for i, own in enumerate(ids):
@@ -77,7 +123,7 @@ def pack_lengths(ids: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
     tails = [i for i, own in enumerate(ids) if len(own) > place[i]]
     if not tails:
         return
-    shard = Shard([ids[i][place[i]:] for i in tails])
+    shard = Shard([ids[i][place[i]:] for i in tails], corpus)
     room, sequence = window, []
     for seed in range(len(tails)):
         while shard.unused[seed]:
@@ -110,6 +156,97 @@ def pack_lengths(ids: list[np.ndarray], window: int) -> Iterator[list[tuple[int,
         yield part
 
 
+def _to_planes(ids: bytes) -> bytes:
+    """All first bytes of the ids, then all second ones, and so on: the zeros of small ids compress well."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes(), np.uint32)
+
+
+def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, ids and n_ids of each document; then, for each task, a row with its document frequencies."""
+    end = END_OF_DOCUMENT.to_bytes(4, "little")
+    counts = pa.struct([("term", pa.int64()), ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_tokens(tokenizer_path).encode
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            raw = [encode(text) + end for text in batch.column("text").to_pylist()]
+            if not raw:
+                continue
+            terms = np.bincount(np.concatenate([np.unique(np.frombuffer(x, np.uint32)) for x in raw]))
+            small, total = sorted((terms, total), key=len)
+            total[:len(small)] += small
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(_to_planes, raw), pa.binary()),
+                 pa.array([len(x) // 4 for x in raw], pa.int64()), pa.nulls(len(raw), pa.list_(counts))],
+                names=["doc_id", "ids", "n_ids", "frequencies"])
+        own = [{"term": t, "n": n} for t, n in enumerate(total.tolist()) if n]
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.int64()),
+             pa.array([own], pa.list_(counts))], names=["doc_id", "ids", "n_ids", "frequencies"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .mapInArrow(run, "doc_id long, ids binary, n_ids long, frequencies array<struct<term: long, n: long>>")
+
+
+def _corpus(encoded: DataFrame) -> Corpus:
+    size, total = encoded.agg(F.count("n_ids"), F.sum("n_ids")).first()
+    found = encoded.where("frequencies is not null").select(F.inline("frequencies")) \
+        .groupBy("term").agg(F.sum("n").alias("n")).collect()
+    frequencies = np.zeros(max((r.term for r in found), default=0) + 1, np.int64)
+    for term, n in found:
+        frequencies[term] = n
+    return Corpus(size, (total or 1) / max(size, 1), frequencies)
+
+
+def _landmarks(texts: DataFrame) -> list[np.ndarray]:
+    """Different documents, drawn by the hash of their id."""
+    drawn = texts.where(F.col("n_ids").between(*LANDMARK_TOKENS)) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").select("ids").limit(4 * LANDMARKS).collect()
+    return [_from_planes(x) for x in list(dict.fromkeys(bytes(r.ids) for r in drawn))[:LANDMARKS]]
+
+
+def _in_shards(texts: DataFrame, corpus: Corpus) -> DataFrame:
+    """`texts` with the number of each document's shard, dealt by it and sorted."""
+    chosen = _landmarks(texts)
+    # A short document counts as this many tokens, which bounds a shard's documents.
+    least = SHARD_TOKENS // SHARD_DOCUMENTS
+
+    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = Landmarks(chosen, corpus)
+        for batch in batches:
+            own = [landmarks.code(_from_planes(x)) for x in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())],
+                                             names=[*batch.schema.names, "code"])
+
+    coded = texts.select("doc_id", "n_ids", "ids").mapInArrow(codes, "doc_id long, n_ids long, ids binary, code long")
+    weight = F.greatest("n_ids", F.lit(least))
+    sizes = coded.groupBy("code").agg(F.sum(weight).alias("size")).orderBy("code").collect()
+    start, first = 0, {}
+    for code, size in sizes:
+        first[code] = start, size
+        start += size
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = Landmarks(chosen, corpus)
+        # A code's documents are spread evenly over its share of the shards, also if they are all equal.
+        spread = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            own = []
+            for x in batch.column("ids").to_pylist():
+                begin, size = first[landmarks.code(_from_planes(x))]
+                own.append((begin + int(spread.integers(size))) // SHARD_TOKENS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())],
+                                             names=[*batch.schema.names, "shard"])
+
+    return texts.select("doc_id", "ids").mapInArrow(deal, "doc_id long, ids binary, shard long") \
+        .repartition(start // SHARD_TOKENS + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
+
+
 def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most `window` ids.
 
@@ -121,40 +258,40 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
     unsigned 32-bit integers.  A repeated row is packed as often as it occurs.
     Sequences are full, or as long as a power of two.  window: a power of two.
 
-    Shards follow the order in which documents are stored, so nothing is
-    shuffled, and no group of equal or related texts meets in one task.
+    The ids are stored once under the checkpoint folder.  A group of equal or
+    related texts that is larger than a shard is spread over several.
     """
-    end = END_OF_DOCUMENT.to_bytes(4, "little")
+    encoded = stored(_encoded(docs, tokenizer_path), "packing_ids")
+    corpus = _corpus(encoded)
 
-    def pieces(names: list, raw: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:
+    def pieces(names: list, ids: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         rows, number = [], first
-        for number, sequence in enumerate(pack_lengths([np.frombuffer(x, np.uint32) for x in raw],
-                                                       window), first + 1):
+        for number, sequence in enumerate(pack_lengths(ids, window, corpus), first + 1):
             offset = 0
             for i, start, length in sequence:
-                rows.append((names[i], start, length, zlib.crc32(raw[i][4 * start:4 * (start + length)]),
-                             len(raw[i]) // 4, number, offset))
+                rows.append((names[i], start, length, zlib.crc32(ids[i][start:start + length]),
+                             len(ids[i]), number, offset))
                 offset += length
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64()) for c in zip(*rows)],
             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]), number
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokens(tokenizer_path).encode
         # Sequence numbers of different tasks never meet.
         number = TaskContext.get().partitionId() << 40
-        names, raw, size = [], [], 0
+        names, ids, size, current = [], [], 0, None
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                names.append(doc_id)
-                raw.append(encode(text) + end)
-                size += len(raw[-1]) // 4
-                if len(raw) == SHARD_DOCUMENTS or size >= SHARD_TOKENS:
-                    out, number = pieces(names, raw, number)
+            for doc_id, planes, shard in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "shard"))):
+                # Chance can make a shard larger than planned.
+                if ids and (shard != current or len(ids) >= 2 * SHARD_DOCUMENTS or size >= 2 * SHARD_TOKENS):
+                    out, number = pieces(names, ids, number)
                     yield out
-                    names, raw, size = [], [], 0
-        if raw:
-            yield pieces(names, raw, number)[0]
+                    names, ids, size = [], [], 0
+                current = shard
+                names.append(doc_id)
+                ids.append(_from_planes(planes))
+                size += len(ids[-1])
+        if ids:
+            yield pieces(names, ids, number)[0]
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text")).mapInArrow(run, SCHEMA)
+    return _in_shards(encoded.where("ids is not null"), corpus).mapInArrow(run, SCHEMA)

@@ -74,6 +74,22 @@ def test_packing_covers_every_id_once(docs):
         assert size <= 256 and size & (size - 1) == 0
 
 
+def test_related_documents_meet_wherever_they_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(retrieval_packing, "SHARD_DOCUMENTS", 40)
+    monkeypatch.setattr(retrieval_packing, "SHARD_TOKENS", 40 * 128)
+    rnd = random.Random(5)
+    # Made-up texts on eight subjects, each with words of its own, stored in turn.
+    subjects = [[f"{a}{b}" for b in ("stone", "river", "cloud", "tree", "moon", "bird")]
+                for a in ("red", "old", "ice", "sun", "sea", "fog", "owl", "elm")]
+    rows = [(i, " ".join(rnd.choices(subjects[i % 8], k=50))) for i in range(320)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = retrieval_packing.pack(table, TOKENIZER, window=2048).toPandas()
+    found["subject"] = found.doc_id % 8
+    full = found[found.groupby("sequence_id").length.transform("sum") == 2048]
+    shares = full.groupby("sequence_id").subject.agg(lambda x: x.value_counts().iloc[0] / len(x))
+    assert len(shares) > 5 and shares.mean() > 0.7
+
+
 def test_cached_tokens_equal_the_tokenizer():
     rnd = random.Random(1)
     tokens = word_tokens(TOKENIZER)
