@@ -9,6 +9,7 @@ leave unexplained.  The tables can be read and plotted one by one.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,11 +48,11 @@ def describe(text: str | None) -> list[float]:
     n, size = len(found), len(raw)
     kinds = np.bincount(_KIND[np.frombuffer(raw, np.uint8)], minlength=9) / size
     lines = [x for x in raw.split(b"\n") if x]
-    distinct = set(found)
+    counts = Counter(found)
     lengths = list(map(len, found))
     return [np.log1p(n), sum(lengths) / n, kinds[1], kinds[2], kinds[3], kinds[4], kinds[5], kinds[6],
-            kinds[7] * size / n, len(distinct) / n, len(set(lines)) / max(len(lines), 1),
-            min(n / max(len(lines), 1), 1000.0), found.count(found[n // 2]) / n,
+            kinds[7] * size / n, len(counts) / n, len(set(lines)) / max(len(lines), 1),
+            min(n / max(len(lines), 1), 1000.0), max(counts.values()) / n,
             sum(x > 20 for x in lengths) / n, kinds[8], sum(x.endswith(_SYMBOLS) for x in found) / n]
 
 

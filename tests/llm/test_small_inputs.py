@@ -211,6 +211,11 @@ def test_classifier_on_held_out_texts(spark):
     assert quality_gam.keep_good(table, model).columns == table.columns
 
 
+def test_top_word_is_the_most_frequent_one():
+    found = dict(zip(quality_gam.FEATURES, quality_gam.describe("buy buy Buy one two three four five six buy")))
+    assert found["top_word"] == 0.4 and found["distinct_words"] == 0.7
+
+
 def test_license_found_despite_changes():
     find = lambda text: [f[0] for f in license_alignment.find_licenses(text)]
     assert find("of the sea.\nLicensed under the\nApache License - version 2.0!") == ["Apache-2.0"]
