@@ -1,6 +1,6 @@
 """The operators of this package as jobs over tables: functions of (spark, base_dir).
 
-base_dir holds the Parquet tables documents, labels, pages and embeddings.
+base_dir holds the Parquet tables documents, labels, pages, embeddings and benchmark.
 Jobs that tokenize read the tokenizer file from the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (host_boilerplate, lattice_likelihood, license_alignment, ngram_join, quality_gam,
-                         retrieval_packing, source_mixing, voronoi_knn)
+from marquee.llm import (exact_whitening, host_boilerplate, hybrid_ranking, language_spans, lattice_likelihood,
+                         license_alignment, ngram_join, quality_gam, retrieval_packing, source_mixing, voronoi_knn)
 from marquee.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -86,3 +86,24 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The licenses named or quoted in each document."""
     return license_alignment.scan_licenses(_read(spark, base_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the four main components, scaled to unit variance."""
+    found = exact_whitening.whiten(_read(spark, base_dir, "embeddings"))
+    # A squared distance too large for a long is null here.
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return hybrid_ranking.rank_documents(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the named languages of two thirds of them."""
+    docs = _read(spark, base_dir, "documents")
+    held_out = _part(3) == 1
+    model = language_spans.train(docs.where(~held_out))
+    return language_spans.label_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
