@@ -55,11 +55,8 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = _read(spark, base_dir, "pages")
-    texts = host_boilerplate.main_text(pages)
-    urls = pages.select(F.col("page_id").alias("of_page"), "url")
-    return texts.join(urls, F.col("page_id") == F.col("of_page")) \
-        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return host_boilerplate.main_text(_read(spark, base_dir, "pages")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import portions
+
 # Labelled texts to learn from, at most; drawn by a hash of their ids.
 TRAINING_ROWS = 40_000
 BINS = 32
@@ -160,7 +162,7 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> Model:
 
 def _described(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows = [describe(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))], names=["doc_id", "features"])
@@ -195,7 +197,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             x = np.array([describe(t) for t in batch.column("text").to_pylist()]).reshape(-1, len(FEATURES))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sent.value.score(x))],
                                              names=["doc_id", "score"])
@@ -210,10 +212,13 @@ def keep_good(docs: DataFrame, model: Model, least: float = KEEP_SCORE) -> DataF
     The score is found where the row is read, so nothing is shuffled.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    # Any name may occur among the columns, also one with a dot, which mapInArrow does not take.
+    rows = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text = rows.columns[docs.columns.index("text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = np.array([describe(t) for t in batch.column("text").to_pylist()]).reshape(-1, len(FEATURES))
+        for batch in portions(batches, text):
+            x = np.array([describe(t) for t in batch.column(text).to_pylist()]).reshape(-1, len(FEATURES))
             yield batch.filter(pa.array(sent.value.score(x) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    return rows.mapInArrow(run, rows.schema).toDF(*docs.columns)

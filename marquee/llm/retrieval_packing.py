@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import portions
 from marquee.llm.storage import stored
 from marquee.llm.tokens import word_tokens
 
@@ -85,20 +86,22 @@ class Shard:
 
     def __init__(self, ids: list[np.ndarray], corpus: Corpus):
         n = len(ids)
-        terms, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
-        self.terms = terms
-        lengths = np.array([len(x) for x in ids], np.float64)
-        term = np.concatenate(terms)
-        count = np.concatenate(counts).astype(np.float64)
-        doc = np.repeat(np.arange(n), [len(t) for t in terms])
-        order = np.argsort(term, kind="stable")
-        self.docs = doc[order]
-        known, self.first, df = np.unique(term[order], return_index=True, return_counts=True)
-        self.last = self.first + df
-        self.known = known
-        norm = K1 * (1 - B + B * lengths / corpus.mean_length)
-        weight = count * (K1 + 1) / (count + norm[doc])
-        self.weights = weight[order] * np.repeat(corpus.idf(known), df)
+        # Narrow types, as a shard has millions of entries.
+        self.terms, weights = [], []
+        for own in ids:
+            terms, counts = np.unique(own, return_counts=True)
+            norm = K1 * (1 - B + B * len(own) / corpus.mean_length)
+            self.terms.append(terms)
+            weights.append((counts * (K1 + 1) / (counts + norm)).astype(np.float32))
+        term = np.concatenate(self.terms)
+        order = np.argsort(term, kind="stable").astype(np.int32)
+        term = term[order]
+        self.first = np.flatnonzero(np.concatenate(([True], term[1:] != term[:-1])))
+        self.last = np.append(self.first[1:], len(term))
+        self.known = term[self.first]
+        self.docs = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in self.terms])[order]
+        self.weights = np.concatenate(weights)[order]
+        self.weights *= np.repeat(corpus.idf(self.known).astype(np.float32), self.last - self.first)
         self.unused = np.ones(n, bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -173,7 +176,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokens(tokenizer_path).encode
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             raw = [encode(text) + end for text in batch.column("text").to_pylist()]
             if not raw:
                 continue
@@ -218,7 +221,7 @@ def _in_shards(texts: DataFrame, corpus: Corpus) -> DataFrame:
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         landmarks = Landmarks(chosen, corpus)
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             own = [landmarks.code(_from_planes(x)) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())],
                                              names=[*batch.schema.names, "code"])
@@ -235,7 +238,7 @@ def _in_shards(texts: DataFrame, corpus: Corpus) -> DataFrame:
         landmarks = Landmarks(chosen, corpus)
         # A code's documents are spread evenly over its share of the shards, also if they are all equal.
         spread = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             own = []
             for x in batch.column("ids").to_pylist():
                 begin, size = first[landmarks.code(_from_planes(x))]
@@ -280,10 +283,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -> DataFram
         # Sequence numbers of different tasks never meet.
         number = TaskContext.get().partitionId() << 40
         names, ids, size, current = [], [], 0, None
-        for batch in batches:
+        for batch in portions(batches, "ids"):
             for doc_id, planes, shard in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "shard"))):
                 # Chance can make a shard larger than planned.
-                if ids and (shard != current or len(ids) >= 2 * SHARD_DOCUMENTS or size >= 2 * SHARD_TOKENS):
+                if ids and (shard != current or len(ids) >= 2 * SHARD_DOCUMENTS or size >= 1.25 * SHARD_TOKENS):
                     out, number = pieces(names, ids, number)
                     yield out
                     names, ids, size = [], [], 0

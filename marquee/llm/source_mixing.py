@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import new_name
+
 # Weights of the sources in code-point order, repeating.
 WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
@@ -92,9 +94,14 @@ def sample_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of `docs`, each as often as the mix takes it; columns stay as they are."""
+    """The rows of `docs`, each as often as the mix takes it; columns stay as they are.
+
+    Rows that share a doc_id, or have none, are all taken as often as the one
+    of them that is taken most.
+    """
+    taken_id, copies, copy = (new_name(docs, name) for name in ("taken_id", "taken_copies", "taken_copy"))
     taken = sample_copies(docs, seed).where("copies > 0") \
-        .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return docs.join(taken, F.col("doc_id") == F.col("taken_id")) \
-        .withColumn("taken_copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))) \
-        .select(*[docs[c] for c in docs.columns])
+        .groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").alias(copies))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(taken_id))) \
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))) \
+        .select(*[F.col(f"`{c}`") for c in docs.columns])

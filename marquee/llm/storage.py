@@ -22,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """Mark a side of a join for broadcast if its counted rows are few.
 

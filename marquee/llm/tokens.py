@@ -12,7 +12,8 @@ from array import array
 import regex
 from tokenizers import Tokenizer
 
-CACHE_WORDS = 600_000
+from marquee.llm.words import WordCache
+
 # The file's own split pattern and, below, the byte alphabet of its vocabulary.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Up to here characters are unchanged by the tokenizer's normal form (NFC),
@@ -27,47 +28,40 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class _Pieces(dict):
+class _Pieces(WordCache):
     """Piece of a word -> its ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, model):
+        super().__init__(self._encoded)
         self.model = model
         self.letters = _byte_letters()
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encoded(self, piece: str) -> bytes:
         letters = piece if piece.isascii() and piece.isprintable() else \
             "".join(map(self.letters.__getitem__, piece.encode()))
-        ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        self[piece] = ids
-        return ids
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
 
-class WordTokens(dict):
+class WordTokens(WordCache):
     """Word (bytes between ASCII white space) -> its ids, encoded on first use."""
 
     def __init__(self, path: str):
+        super().__init__(self._encoded)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.pieces = _Pieces(self.tokenizer.model)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encoded(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if text.isalpha() and max(text) < "İ":
-            ids = self.pieces[text.lower()]
-        elif max(text) < _PLAIN_BELOW:
-            ids = b"".join(map(self.pieces.__getitem__, _PIECE.findall(text.lower())))
-        else:
-            ids = b"".join(i.to_bytes(4, "little") for i in
-                           self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+            return self.pieces[text.lower()]
+        if max(text) < _PLAIN_BELOW:
+            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text.lower())))
+        return b"".join(i.to_bytes(4, "little") for i in
+                        self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of `text`, four bytes each; a null text has none."""
-        for cache in (self, self.pieces):
-            if len(cache) > CACHE_WORDS:
-                cache.clear()
         found = text.encode("utf-8", "replace").split() if text else []
         return b"".join(map(self.__getitem__, found))
 

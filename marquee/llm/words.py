@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
 import xxhash
 
-CACHE_WORDS = 1_000_000
+# Bytes of words that a cache holds, with what Python needs for each entry.
+CACHE_BYTES = 12_000_000
+ENTRY_BYTES = 160
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -19,16 +24,36 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
-class WordHashes(dict):
-    """Word -> 64-bit hash, remembered for the life of a Python worker."""
+class WordCache(dict):
+    """Word -> compute(word), in bounded memory.
+
+    When it is full, the words are put aside, and only those that occur again
+    come back before it is full the next time.
+    """
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+    def __init__(self, compute: Callable[[Any], Any]):
+        super().__init__()
+        self.compute, self.aside, self.size = compute, {}, 0
+
+    def __missing__(self, word):
+        value = self.aside.get(word)
+        if value is None:
+            value = self.compute(word)
+        self.size += len(word) + ENTRY_BYTES
+        if self.size > CACHE_BYTES:
+            self.aside, self.size = dict(self), 0
+            self.clear()
+        self[word] = value
         return value
 
+
+class WordHashes(WordCache):
+    """Word -> 64-bit hash."""
+
+    def __init__(self):
+        super().__init__(xxhash.xxh3_64_intdigest)
+
     def of(self, found: list[bytes]) -> np.ndarray:
-        if len(self) > CACHE_WORDS:
-            self.clear()
         return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
 
 

@@ -181,8 +181,17 @@ def test_pages_keep_their_article(spark):
     pages = [(i, f"http://h.example/{i}", f"<div>{shared}</div><p>{i} is a text of its own</p>") for i in range(3)]
     pages += [(3, None, "<nav>Menu</nav><article><h1>A &amp; B</h1><p>one <b>two</b><br>three<script>if (a<b) x</script>"
                         "<div class='comments'>no</div></article><footer>f</footer>"), (4, "::", None), (5, "u", "")]
-    found = dict(host_boilerplate.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect())
-    assert found == {**{i: f"{i} is a text of its own" for i in range(3)}, 3: "A & B\n\none two three", 4: "", 5: ""}
+    pages += [pages[1], pages[3], pages[3]]
+    rows = host_boilerplate.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.url) for r in rows if r.url) == sorted((i, url) for i, url, _ in pages if url)
+    assert len(rows) == len(pages) and {r.page_id: r.text for r in rows} == \
+        {**{i: f"{i} is a text of its own" for i in range(3)}, 3: "A & B\n\none two three", 4: "", 5: ""}
+
+
+def test_articles_keep_named_headings_and_formulas():
+    html = ("<article><h2 id='related-work'>Related work</h2><p id='notice'>Note <math><mi>x</mi><mo>=</mo><mn>2</mn>"
+            "<annotation>x=2</annotation></math> here</p><h3 id='search'>Search</h3><div class='related'>More</div></article>")
+    assert [t for part, t in host_boilerplate.blocks(html) if part == "main"] == ["Related work", "Note x=2 here", "Search"]
 
 
 def test_search_matches_brute_force(spark):
