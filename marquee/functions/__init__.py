@@ -12,6 +12,7 @@ from marquee.functions.columns import (
     parse_genre_list,
     parse_top_n,
     round_rating,
+    single_spaces,
     split_genres,
     strip_title,
     trim_whitespace,
@@ -30,6 +31,7 @@ __all__ = [
     "parse_genre_list",
     "parse_top_n",
     "round_rating",
+    "single_spaces",
     "split_genres",
     "strip_title",
     "trim_whitespace",

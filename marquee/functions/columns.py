@@ -62,6 +62,11 @@ def trim_whitespace(c) -> Column:
     return F.regexp_replace(_col(c), _TRIM, "")
 
 
+def single_spaces(c) -> Column:
+    """Each run of Unicode whitespace as one space."""
+    return F.regexp_replace(_col(c), _WS + "+", " ")
+
+
 def extract_year(title) -> Column:
     """Four ASCII digits in the parentheses that end the untrimmed title.
 

@@ -184,24 +184,25 @@ def top_by_genre_batch(movies: DataFrame, requests: DataFrame,
 # Random highly rated title
 # --------------------------------------------------------------------------
 
-def recommend_candidates(pool: DataFrame) -> DataFrame:
+def recommend_candidates(pool: DataFrame, *keep: str) -> DataFrame:
     """Candidates of every possible draw, keyed by genre_key.
 
     Each genre element of a pool row is one candidate under its lower-cased
     key ('' is never a key); each pool row is also one candidate under the
     null key, the "any genre" draw.  One explode of each pool row produces
     both kinds, so the pool is read once.
+    `keep` names more columns of the pool to return.
     """
     elements = F.concat(
         F.transform("genres", lambda g, i: F.struct(g.alias("genre"), i.alias("pos"))),
         F.array(F.struct(F.lit(None).cast("string").alias("genre"),
                          F.lit(None).cast("int").alias("pos"))))
     exploded = pool.select(
-        "movieId", "title", "year", "average_rating", "num_ratings",
+        *keep, "movieId", "title", "year", "average_rating", "num_ratings",
         format_genre_list("genres").alias("genres_text"),
         F.explode(elements).alias("e"))
     return exploded.select(
-        "movieId", "title", "year", "average_rating", "num_ratings", "genres_text",
+        *keep, "movieId", "title", "year", "average_rating", "num_ratings", "genres_text",
         F.col("e.pos").alias("pos"), F.col("e.genre").alias("genre"),
         lower_genre("e.genre").alias("genre_key")) \
         .where(F.col("genre_key").isNull() | (F.col("genre_key") != ""))
@@ -220,8 +221,8 @@ def recommend_pool_by_genre(pool: DataFrame) -> DataFrame:
     return by_genre.unionByName(any_genre)
 
 
-def _draw(keys: DataFrame, key_col: str, salt: Column, pool: DataFrame, seed: int
-          ) -> DataFrame:
+def _draw(keys: DataFrame, key_col: str, salt: Column, pool: DataFrame, seed: int,
+          *within: str) -> DataFrame:
     """For each row of `keys`, one candidate drawn uniformly from its key.
 
     Candidates of a key are numbered 1..n (number_for_draws: a fixed order
@@ -229,28 +230,38 @@ def _draw(keys: DataFrame, key_col: str, salt: Column, pool: DataFrame, seed: in
     pmod(xxhash64(seed, salt), n) + 1, so it depends only on the seed, the
     salt and the candidates, not on partitioning.  The pick is an equi-join
     on (key, position), never a pairing of rows with whole pools.  Rows whose
-    key has no candidate get null columns.
+    key has no candidate get null columns.  `within` names columns of `keys`,
+    which the pool has with `_of_` before the name: a row only draws from
+    candidates that agree with it there.
     """
-    cands = recommend_candidates(pool)
-    numbered, sizes = number_for_draws(cands, ["genre_key"], DRAW_COLUMNS, name="_pick")
-    with_n = keys.join(sizes, keys[key_col].eqNullSafe(sizes["genre_key"]), "left") \
-        .drop(sizes["genre_key"])
+    theirs = [f"_of_{c}" for c in within]
+    cands = recommend_candidates(pool, *theirs)
+    numbered, sizes = number_for_draws(cands, [*theirs, "genre_key"], DRAW_COLUMNS, name="_pick")
+
+    def matching(left: DataFrame, right: DataFrame) -> Column:
+        cond = left[key_col].eqNullSafe(right["genre_key"])
+        for c, of in zip(within, theirs):
+            cond = cond & (left[c] == right[of])
+        return cond
+
+    with_n = keys.join(sizes, matching(keys, sizes), "left") \
+        .drop(sizes["genre_key"], *[sizes[c] for c in theirs])
     picks = with_n.withColumn(
         "_pick", F.when(F.col("_n") > 0,
                         F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), salt), F.col("_n")) + 1))
-    cond = picks[key_col].eqNullSafe(numbered["genre_key"]) & (picks["_pick"] == numbered["_pick"])
-    return picks.join(numbered, cond, "left").drop(numbered["genre_key"]) \
-        .drop(numbered["_pick"])
+    cond = matching(picks, numbered) & (picks["_pick"] == numbered["_pick"])
+    return picks.join(numbered, cond, "left").drop(
+        numbered["genre_key"], numbered["_pick"], *[numbered[c] for c in theirs])
 
 
 def _seed(seed: int | None) -> int:
     return random.getrandbits(63) if seed is None else int(seed)
 
 
-def _recommend_keys(requests: DataFrame) -> DataFrame:
+def _recommend_keys(requests: DataFrame, *keep: str) -> DataFrame:
     genre = F.col("genre")
     return requests.where(F.col("endpoint") == "recommend").select(
-        "request_id",
+        *keep, "request_id",
         F.when(genre.isNull() | (genre == ""), F.lit(None).cast("string"))
         .otherwise(lower_genre(genre)).alias("_key"))
 
@@ -269,6 +280,18 @@ def recommend_batch(gold: DataFrame, requests: DataFrame, seed: int | None = Non
     return drawn.withColumn("status", status).select(*BATCH_RECOMMEND_COLUMNS)
 
 
+def recommend_batch_by_version(gold: DataFrame, requests: DataFrame, version: str, seed: int) -> DataFrame:
+    """recommend_batch where both tables have a column `version`, and a request draws from its own version.
+
+    Adds the version and num_candidates, the number of candidates to draw from.
+    """
+    pool = filter_highly_rated(gold).withColumnRenamed(version, f"_of_{version}")
+    drawn = _draw(_recommend_keys(requests, version), "_key", F.col("request_id"), pool, seed, version)
+    status = F.when(F.col("movieId").isNotNull(), F.lit(OK)).otherwise(F.lit(NO_MATCH))
+    return drawn.select("request_id", version, F.coalesce("_n", F.lit(0)).alias("num_candidates"),
+                        status.alias("status"), *BATCH_RECOMMEND_COLUMNS[2:])
+
+
 def _weighted_candidates(pool: DataFrame) -> DataFrame:
     """Distinct candidates with their multiplicity `_w` (partial aggregation
     absorbs repeated rows before the shuffle)."""

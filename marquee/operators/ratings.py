@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,30 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
         "movieId", nan_to_null("rating").alias("rating"))
 
 
+def counted_ratings_at(ratings: DataFrame) -> DataFrame:
+    """counted_ratings with the time of each."""
+    return ratings.where(F.col("movieId").isNotNull()).select(
+        "movieId", "timestamp", nan_to_null("rating").alias("rating"))
+
+
 def sum_columns() -> list[Column]:
     """Aggregates of `rating`: rating_sum, rating_rest and num_ratings.
 
-    Decimal sums do not depend on the order of the rows, so a rebuild, a merge
-    and a stream over the same ratings agree to the last digit.  Ratings of a
-    billion and more (and infinite ones) do not fit and are summed as doubles.
+    Whole and decimal sums do not depend on the order of the rows, so a
+    rebuild, a merge and a stream over the same ratings agree to the last
+    digit.  Ratings in steps of 1/1024, as stars are, are summed as whole
+    numbers, which is fast; others of usual size as decimals with 18 places.
+    Very large, infinite and very small ones, which would lose digits there,
+    are summed as doubles.
     """
-    usual = F.abs("rating") < 1e9
-    return [F.sum(F.when(usual, F.col("rating").cast("decimal(19,9)"))).cast("decimal(38,9)").alias("rating_sum"),
-            F.sum(F.when(~usual, F.col("rating"))).alias("rating_rest"),
+    steps = F.col("rating") * 1024
+    whole = (F.abs("rating") < 1e4) & (steps == F.floor(steps))
+    usual = F.abs("rating").between(0.01, 1e9)
+    total = F.coalesce(F.sum(F.when(whole, steps.cast("long"))), F.lit(0)).cast("decimal(20,0)") \
+        * F.lit(Decimal(1) / 1024)
+    other = F.sum(F.when(usual & ~whole, F.col("rating").cast("decimal(28,18)")))
+    return [(total.cast("decimal(38,18)") + F.coalesce(other, F.lit(0))).cast("decimal(38,18)").alias("rating_sum"),
+            F.sum(F.when(~usual & ~whole, F.col("rating"))).alias("rating_rest"),
             F.count("rating").alias("num_ratings")]
 
 
@@ -48,9 +64,9 @@ def _mean() -> Column:
     return F.when(F.col("num_ratings") > 0, total / F.col("num_ratings"))
 
 
-def summary_from_sums(sums: DataFrame) -> DataFrame:
-    """Rating sums to (movieId, average_rating, num_ratings)."""
-    return sums.select("movieId", _mean().alias("average_rating"),
+def summary_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """Rating sums to (movieId, average_rating, num_ratings), after the columns of `keep`."""
+    return sums.select(*keep, "movieId", _mean().alias("average_rating"),
                        F.col("num_ratings").cast("bigint").alias("num_ratings"))
 
 
@@ -82,14 +98,15 @@ def rating_summary(ratings: DataFrame) -> DataFrame:
     return summary_from_sums(rating_sums(ratings))
 
 
-def join_movie_ratings(movies: DataFrame, summary: DataFrame) -> DataFrame:
+def join_movie_ratings(movies: DataFrame, summary: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of catalog rows with their summary on movieId.
 
     Unrated catalog rows and orphan ratings drop out; a catalog id listed
     twice gets the summary twice.  Spark picks the join strategy from the
-    sizes it sees at run time; nothing is forced to broadcast.
+    sizes it sees at run time; nothing is forced to broadcast.  `keep` names
+    more columns of the summary to return.
     """
-    return movies.join(summary, "movieId", "inner").select(*GOLD_COLUMNS)
+    return movies.join(summary, "movieId", "inner").select(*GOLD_COLUMNS, *keep)
 
 
 def filter_min_ratings(summary: DataFrame,
@@ -99,13 +116,14 @@ def filter_min_ratings(summary: DataFrame,
 
 
 def gold_from_summary(movies: DataFrame, summary: DataFrame,
-                      min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD) -> DataFrame:
+                      min_ratings: int = schemas.MIN_RATINGS_FOR_GOLD,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Filter the summary to num_ratings > min_ratings, join, round the mean.
 
     The count filter runs on the aggregated side before the join.
     """
     kept = filter_min_ratings(summary, min_ratings)
-    return join_movie_ratings(movies, kept).withColumn(
+    return join_movie_ratings(movies, kept, keep).withColumn(
         "average_rating", round_rating("average_rating"))
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.operators import catalog, lookups, ratings
-from marquee.plans import layers, merge, service
-from marquee.session import work_folder
+from marquee.operators import (catalog, duplicate_films, lookups, personal_picks, rating_checks, ratings,
+                               similar_movies as similarity)
+from marquee.plans import layers, merge, publishing, service
+from marquee.session import stored, work_folder
 from marquee.sources import files, tables
 from marquee.streaming import catalog_stream, ratings_stream, requests_stream
 from marquee.streaming.sources import stream_parquet_table
@@ -29,6 +30,9 @@ SEED = 42
 # Ratings made before this instant (2020-01-01 00:00 UTC) build the first
 # gold version; later ones are merged into it.
 MERGE_CUTOFF = 1577836800
+# Ratings made before this instant (2025-01-01 00:00 UTC) teach the rating
+# model; later ones test its predictions.
+KNOWN_UNTIL = 1735689600
 
 
 def _movies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def explode_genres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unique_genres(spark: SparkSession, base_dir: str) -> DataFrame:
     """The genre vocabulary, also written as sorted text, one value per line."""
-    vocabulary = catalog.unique_genres(tables.raw_movies(spark, base_dir))
+    vocabulary = stored(catalog.unique_genres(tables.raw_movies(spark, base_dir)), "vocabulary_table")
     files.write_sorted_text(vocabulary, "genre",
                             work_folder(spark, "vocabulary") + "/unique_genres.txt")
     return vocabulary
@@ -70,12 +74,12 @@ def genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def genre_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The top-ten genre table, written in chart order; skipped for an empty
-    catalog."""
-    movies = _movies(spark, base_dir)
-    table = catalog.genre_distribution(movies)
-    if movies.isEmpty():
-        return table
+    """The top-ten genre table, written in chart order; no rows and no report
+    for a missing or empty catalog."""
+    raw = tables.stored_table(spark, base_dir, "raw_movies")
+    if raw is None or raw.isEmpty():
+        return files.empty_table(spark, "genre string, num_movies bigint, rank int")
+    table = catalog.genre_distribution(_movies(spark, base_dir))
     return layers.write_report_table(spark, table, work_folder(spark, "reports")
                                      + "/genre_distribution.csv")
 
@@ -114,6 +118,11 @@ def genre_chart(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.withColumn("chart_path", F.lit(path))
 
 
+def match_duplicate_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One film id for all catalog ids of the same film."""
+    return duplicate_films.match_duplicate_movies(_movies(spark, base_dir))
+
+
 # Ratings and gold -------------------------------------------------------------
 
 def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,6 +200,33 @@ def merge_new_ratings(spark: SparkSession, base_dir: str, root: str | None = Non
     return store.gold()
 
 
+def validate_rating_log(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The rating log divided into accepted rows and rows with reasons against them; returns the latter.
+
+    One pass writes both, as the folders accepted=true and accepted=false of
+    one Parquet table.
+    """
+    path = (root or work_folder(spark, "checked_ratings")) + "/ratings.parquet"
+    checked = rating_checks.check_ratings(tables.raw_ratings(spark, base_dir), _movies(spark, base_dir))
+    checked.withColumn("accepted", F.size("reasons") == 0).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    return spark.read.schema(checked.schema.add("accepted", "boolean")).parquet(path) \
+        .where(~F.col("accepted")).drop("accepted")
+
+
+def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten movies most often liked by the same users, for every gold movie."""
+    log = tables.raw_ratings(spark, base_dir)
+    gold = ratings.filter_min_ratings(ratings.rating_summary(log)) \
+        .join(_movies(spark, base_dir).select("movieId").distinct(), "movieId", "left_semi").select("movieId")
+    return similarity.similar_movies(gold, log)
+
+
+def recommend_for_every_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten personal recommendations for every user, and predictions for what they rated later."""
+    return personal_picks.recommend_for_every_user(_movies(spark, base_dir), tables.raw_ratings(spark, base_dir),
+                                                   KNOWN_UNTIL)
+
+
 # Lookups ------------------------------------------------------------------------
 
 def top_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,6 +266,13 @@ def recommend_batch(spark: SparkSession, base_dir: str) -> DataFrame:
                                    tables.query_requests(spark, base_dir), SEED)
 
 
+def replay_requests_on_published_gold(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every recommendation request answered from the monthly gold version that was in force when it arrived."""
+    return publishing.replay_requests(spark, _movies(spark, base_dir), tables.raw_ratings(spark, base_dir),
+                                      tables.query_requests(spark, base_dir),
+                                      root or work_folder(spark, "published_gold"), SEED)
+
+
 def _snapshots(spark: SparkSession, base_dir: str, root: str) -> tuple[str, str]:
     """Write the cleaned catalog and gold once; return their paths."""
     movies_path, gold_path = f"{root}/movies.parquet", f"{root}/gold.parquet"

@@ -58,7 +58,7 @@ GOLD_CSV = T.StructType(MOVIES.fields[:3] + [
 # Sums of ratings: exact for ratings of usual size, and the rest beside them.
 RATING_SUMS = T.StructType([
     T.StructField("movieId", T.LongType()),
-    T.StructField("rating_sum", T.DecimalType(38, 9)),
+    T.StructField("rating_sum", T.DecimalType(38, 18)),
     T.StructField("rating_rest", T.DoubleType()),
     T.StructField("num_ratings", T.LongType()),
 ])

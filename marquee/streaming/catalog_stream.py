@@ -60,7 +60,9 @@ def stream_genre_counts(spark: SparkSession, source: DataFrame, counts_path: str
     table (see VersionedTable).  Returns the stored counts.
     """
     table = VersionedTable(spark, counts_path)
-    counts = (_cleaned(source).select(F.explode("genres").alias("genre"))
+    # The id filter keeps the id check (and its failure) in this stream.
+    counts = (_cleaned(source).where(F.col("movieId").isNotNull())
+              .select(F.explode("genres").alias("genre"))
               .groupBy("genre").agg(F.count(F.lit(1)).alias("num_movies")))
     run(counts.writeStream.outputMode("update")
         .foreachBatch(lambda changed, batch_id: _upsert_kept(table, changed, "genre", batch_id))

@@ -5,29 +5,26 @@ from pyspark.sql import functions as F
 
 from marquee.operators import catalog
 
-# Made-up catalog rows.
-SAMPLE = [
-    ("11", "Night Ferry (1987)", "Drama|Mystery|Thriller"),
-    ("12", "Paper Kites (2003)", "Drama|Animation"),
-    ("13", "The Long Survey (1987)", "(no genres listed)"),
-    ("14", "Copper Hill (1999)", "Crime|Western"),
+# Made-up catalog rows: repeated genres in two spellings, a placeholder inside a list, and no year.
+ROWS = [
+    ("301", "Lantern Street", "Noir|noir|Noir"),
+    ("-5", "\tThe Third Tide (1931) (1962)", "(no genres listed)|Sea"),
+    ("+88", "Glass (0042)\n", ""),
 ]
 
 
-def raw(spark, rows=SAMPLE):
+def raw(spark, rows=ROWS):
     return spark.createDataFrame(rows, "movieId string, title string, genres string")
 
 
-def test_unique_genres_sample(spark):
-    got = catalog.unique_genres(raw(spark)).orderBy("position").collect()
-    assert [r["genre"] for r in got] == ["Animation", "Crime", "Drama", "Mystery", "Thriller", "Western"]
-    assert [r["position"] for r in got] == list(range(1, 7))
+def test_a_record_for_each_row(spark):
+    found = {tuple(r)[:3] + (tuple(r.genres),) for r in catalog.clean_movies(raw(spark)).collect()}
+    assert found == {(301, "Lantern Street", None, ("Noir", "noir", "Noir")),
+                     (-5, "The Third Tide (1931)", 1962, ("(no genres listed)", "Sea")), (88, "Glass", 42, ("",))}
 
 
-def test_clean_movies_sample(spark):
-    rows = {r["movieId"]: r for r in catalog.clean_movies(raw(spark)).collect()}
-    assert tuple(rows[11]) == (11, "Night Ferry", 1987, ["Drama", "Mystery", "Thriller"])
-    assert tuple(rows[13]) == (13, "The Long Survey", 1987, ["(no genres listed)"])
+def test_vocabulary_keeps_spellings_apart_and_leaves_out_the_placeholder(spark):
+    assert dict(catalog.unique_genres(raw(spark)).collect()) == {"": 1, "Noir": 2, "Sea": 3, "noir": 4}
 
 
 def test_clean_movies_odd_rows(spark):
@@ -48,10 +45,10 @@ def test_vocabulary_is_exact_and_sorted(spark):
 
 
 def test_genre_counts_law(spark):
-    rows = SAMPLE + [("14", "Copper Hill (1999)", "Crime|Western"), ("15", "X", "Crime|Crime")]
+    rows = ROWS + [("301", "Lantern Street", "Noir|Sea")]
     movies = catalog.clean_movies(raw(spark, rows))
     counts = {r["genre"]: r["num_movies"] for r in catalog.genre_counts(movies).collect()}
-    assert counts["Crime"] == 4 and counts["(no genres listed)"] == 1
+    assert counts == {"Noir": 3, "noir": 1, "Sea": 2, "(no genres listed)": 1, "": 1}
     assert sum(counts.values()) == catalog.explode_genres(movies).count()
 
 
@@ -123,7 +120,7 @@ def test_large_vocabulary_takes_the_range_numbering(spark):
 
 
 def test_a_bad_id_fails_every_genre_count(spark):
-    movies = catalog.clean_movies(raw(spark, SAMPLE + [("abc", "Bad id", "Drama")]))
+    movies = catalog.clean_movies(raw(spark, ROWS + [("abc", "Bad id", "Drama")]))
     for count in (catalog.genre_counts, catalog.genre_distribution, catalog.approx_top_genres):
         with pytest.raises(Exception, match="not integer text"):
             count(movies).collect()
