@@ -1,27 +1,13 @@
-"""Intermediate tables and joins against small sides."""
+"""Joins against small sides, and names for their columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import work_folder
-
 BROADCAST_ROWS = 2_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a fresh folder under the shared checkpoint folder and read it back.
-
-    Later steps then read files that survive the loss of an executor instead
-    of computing `df` again.
-    """
-    spark = df.sparkSession
-    folder = work_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def new_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of `df` is called so."""
     taken = {c.lower() for c in df.columns}
