@@ -61,6 +61,20 @@ def test_near_duplicate_groups_match_brute_force(docs):
     assert found == brute_force_groups([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_long_near_duplicates_match_brute_force(spark):
+    rnd = random.Random(9)
+    # Made-up texts of 500 to 5,000 words that share long passages, and copies with few or many changes.
+    passage = [f"p{rnd.randrange(900)}" for _ in range(900)]
+    rows = []
+    for i in range(14):
+        own = passage + [f"v{rnd.randrange(400)}" for _ in range(rnd.choice((50, 300, 1200, 4000)))]
+        for k, changes in enumerate((0, 0.01, 0.027, 0.032, 0.2)):
+            rows.append((5 * i + k, " ".join(w if rnd.random() >= changes else f"x{rnd.random()}" for w in own)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(table).collect()}
+    assert found == brute_force_groups(rows) and len({c for _, c in found.values()}) > 14
+
+
 def test_packing_covers_every_id_once(docs):
     encode = word_tokens(TOKENIZER).encode
     pieces = retrieval_packing.pack(docs, TOKENIZER, window=256).toPandas()
