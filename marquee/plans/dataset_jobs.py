@@ -229,9 +229,10 @@ def recommend_for_every_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Lookups ------------------------------------------------------------------------
 
-def top_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 25 most recent catalog entries of the genre 'drama', any case."""
-    return lookups.top_by_genre(_movies(spark, base_dir), SAMPLE_GENRE, SAMPLE_TOP_N)
+def top_by_genre(spark: SparkSession, base_dir: str, genre: str = SAMPLE_GENRE, top_n: int = SAMPLE_TOP_N
+                 ) -> DataFrame:
+    """The `top_n` most recent catalog entries of a genre, any case."""
+    return lookups.top_by_genre(_movies(spark, base_dir), genre, top_n)
 
 
 def top_by_every_genre(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,9 +240,9 @@ def top_by_every_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookups.top_by_every_genre(_movies(spark, base_dir))
 
 
-def recommend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One seeded random highly rated 'comedy' title."""
-    return lookups.recommend(_gold(spark, base_dir), SAMPLE_RECOMMEND_GENRE, SEED)
+def recommend(spark: SparkSession, base_dir: str, genre: str = SAMPLE_RECOMMEND_GENRE) -> DataFrame:
+    """One seeded random highly rated title of a genre; any genre if it is empty."""
+    return lookups.recommend(_gold(spark, base_dir), genre, SEED)
 
 
 def recommend_pool_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
