@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from marquee.llm.vectors import common_width, integer_vectors
 from marquee.session import stored
 
 
@@ -30,15 +32,6 @@ QUERY_BLOCK = 2048
 PARTS_PER_MILLION = 64
 
 
-def _integer_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """(vec_id, vector) of the rows whose vector is complete and finite."""
-    value = F.col("embedding").cast("array<double>")
-    whole = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where(F.col("embedding").isNotNull()).where(whole) \
-        .select(F.col("vec_id").cast("long").alias("vec_id"),
-                F.transform(value, lambda x: F.floor(x * scale).cast("long")).alias("vector"))
-
-
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64).reshape(-1, width)
 
@@ -99,22 +92,26 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = K, scale: int = SCALE) -
     Components become floor(scale * x), the score is their inner product.  A
     row with the query's own id is no result.  Ties go to the smaller vec_id;
     with fewer than k other rows all are returned.  Vectors that are null, or
-    hold null or non-finite components, take no part.
+    hold null or non-finite components or have another length than most, take
+    no part.
     """
     names = "query_id long, rank int, vec_id long, score long"
     spark = data.sparkSession
-    vectors = stored(_integer_vectors(data, scale), "vectors")
-    asked = _integer_vectors(queries, scale)
+    width = common_width(data)
+    if not width:
+        return spark.createDataFrame([], names)
+    vectors = stored(integer_vectors(data, scale, width), "vectors")
+    asked = integer_vectors(queries, scale, width)
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
     facts = vectors.select("vector").unionByName(asked.select("vector")) \
-        .agg(F.max(square).alias("longest"), F.max(F.size("vector")).alias("width")).first()
+        .agg(F.max(square).alias("longest")).first()
     if facts.longest is None:
         return spark.createDataFrame([], names)
     longest = float(facts.longest)
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").collect()
     if not chosen:
         return spark.createDataFrame([], names)
-    pivots = _lifted(np.array([r.vector for r in chosen], np.float64).reshape(-1, facts.width), longest)
+    pivots = _lifted(np.array([r.vector for r in chosen], np.float64).reshape(-1, width), longest)
 
     data_cells = stored(_cells(vectors, pivots, longest), "cells")
     query_cells = stored(_cells(asked, pivots, longest), "cells")
@@ -151,7 +148,6 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = K, scale: int = SCALE) -
         .select((F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("split"))).cast("int").alias("block"),
                 F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
                 F.lit(0).alias("kind"), "vec_id", "vector")
-    width = facts.width
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by block and part, queries before data."""

@@ -211,7 +211,7 @@ def test_articles_keep_named_headings_and_formulas():
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(i, rng.integers(-2, 3, 6).astype(float).tolist()) for i in range(200)]
-    rows += [(500, None), (501, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (502, [float("nan")] * 6)]
+    rows += [(500, None), (501, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (502, [float("nan")] * 6), (503, []), (520, [1.0])]
     data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {tuple(r) for r in voronoi_knn.top_k(data.where("vec_id % 20 = 0"), data, k=7).collect()}
     whole = np.floor(64 * np.array([v for _, v in rows[:200]])).astype(int)
