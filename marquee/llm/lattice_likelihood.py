@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
-from math import lgamma, log10
+from math import lgamma, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -181,7 +181,7 @@ def blocks_of(found: list[bytes]) -> Iterator[np.ndarray]:
 
 
 class _Model:
-    """Scores sent to the workers, with each worker's cache of word probabilities."""
+    """Scores sent to the workers, with each worker's cache of the words' log probabilities."""
 
     loaded: dict[int, _Model] = {}
 
@@ -197,23 +197,29 @@ class _Model:
         return cls.loaded[key]
 
     def learn(self, found: set[bytes]) -> None:
-        """Make sure that `known` holds the probability of these words."""
+        """Make sure that `known` holds the log probability of these words."""
         if len(self.known) > CACHE_WORDS:
             self.known.clear()
         new = [w for w in found if w not in self.known]
         for at in blocks_of(new) if new else ():
             block = [new[i] for i in at]
-            self.known.update(zip(block, np.exp(Lattice(block, self.vocabulary).log_probability(self.scores)).tolist()))
+            self.known.update(zip(block, Lattice(block, self.vocabulary).log_probability(self.scores).tolist()))
 
 
-def _rising(a: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """log10 of a (a + 1) ... (a + times - 1)."""
-    out = np.log(a)
+def _rising(log_a: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """log10 of a (a + 1) ... (a + times - 1), for a too small to be a number as well."""
+    out = log_a.copy()
     more = np.flatnonzero(times > 1)
-    out[more] = [lgamma(x + k) - lgamma(x) for x, k in zip(a[more].tolist(), times[more].tolist())]
+    out[more] += [lgamma(a + k) - lgamma(a + 1) for a, k in zip(np.exp(log_a[more]).tolist(), times[more].tolist())]
     return out / np.log(10)
 
 
+def _log_sum(share: np.ndarray, log_rest: np.ndarray) -> np.ndarray:
+    """log(share + exp(log_rest)), also where the share is 0 and the rest too small to be a number."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(share), log_rest)
+
+
 def _normalised(used: np.ndarray) -> np.ndarray:
     """Log probabilities of subwords inside and at the beginning of words, with a little added to each."""
     both = used.reshape(2, -1) + 0.01
@@ -247,12 +253,11 @@ def learn_scores(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
     """Log scores of the vocabulary's subwords, by expectation maximisation over the distinct words.
 
     Each word counts once: the scores are for new words, which resemble the
-    rare ones.  The frequent words alone give the first rounds' scores.
+    rare ones.  Every round reads all words.
     """
     context = counts.sparkSession.sparkContext
-    common = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     scores = _normalised(np.ones(2 * vocabulary.size))
-    for i in range(rounds):
+    for _ in range(rounds):
         sent = context.broadcast((vocabulary, scores))
 
         def run(batches: Iterator[pa.RecordBatch], sent: Broadcast = sent) -> Iterator[pa.RecordBatch]:
@@ -266,7 +271,7 @@ def learn_scores(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
             yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(used[piece])], names=["piece", "used"])
 
         # One row for each subword reaches the driver, however many words there are.
-        rows = (counts if i == rounds - 1 else common).select("word").mapInArrow(run, "piece long, used double").groupBy("piece") \
+        rows = counts.select("word").mapInArrow(run, "piece long, used double").groupBy("piece") \
             .agg(F.sum("used").alias("used")).toArrow()
         used = np.zeros(2 * vocabulary.size)
         used[rows["piece"].to_numpy()] = rows["used"].to_numpy()
@@ -276,14 +281,16 @@ def learn_scores(counts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
 
 def _with_kind(training: DataFrame) -> tuple[DataFrame, list[int]]:
     """Number the kinds of the training texts, the most frequent first; texts of each kind."""
-    kinds = training.groupBy("kind").count().orderBy(F.desc("count"), "kind").collect()
+    counted = stored(training.groupBy("kind").count(), "kinds")
+    kinds = counted.orderBy(F.desc("count"), "kind").limit(KINDS).collect()
+    total = counted.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     named = [r.kind for r in kinds[:KINDS - 1]]
     number = F.lit(len(named))
     for i, kind in enumerate(named):
         number = F.when(F.col("kind").eqNullSafe(F.lit(kind)), i).otherwise(number)
     sizes = [r["count"] for r in kinds[:len(named)]]
     if len(kinds) > len(named) or not kinds:
-        sizes.append(sum(r["count"] for r in kinds[len(named):]))
+        sizes.append(total - sum(sizes))
     return training.select(F.col("text").cast("string").alias("text"), number.cast("int").alias("kind")), sizes
 
 
@@ -340,18 +347,18 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str) -> D
                 new = np.array([model.known[w] for w in word], np.float64)
                 often = np.flatnonzero(place < other)
                 count, of_text, often_times = held[place[often]], text[often], times[often]
-                length = _rising(np.full(n, PRIOR_WORDS), size)
+                length = _rising(np.full(n, log(PRIOR_WORDS)), size)
                 score = np.empty((n, len(kinds)))
                 for i in range(len(kinds)):
-                    prior = np.maximum(count[:, i + 1] - DISCOUNT, 0) / sizes[i] + left[i] * new[often]
-                    score[:, i] = np.bincount(of_text, _rising(PRIOR_WORDS * np.maximum(prior, 1e-300), often_times), n) \
+                    prior = _log_sum(np.maximum(count[:, i + 1] - DISCOUNT, 0) / sizes[i], log(left[i]) + new[often])
+                    score[:, i] = np.bincount(of_text, _rising(log(PRIOR_WORDS) + prior, often_times), n) \
                         + log10(PRIOR_WORDS * end[i]) - length + weights[i]
                 known = np.bincount(of_text, often_times, n).astype(np.int64) + (ends > 0)
                 gain = np.bincount(of_text, often_times * np.log10(count[:, 0] + 1), n) + log10(ends + 1)
                 rare = np.flatnonzero(place == other)
                 offsets = pa.array(np.append(0, np.cumsum(np.bincount(text[rare], minlength=n))), pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(c, k)) for c, k in
-                         (([word[i] for i in rare], pa.binary()), (times[rare], pa.int32()), (new[rare], pa.float32()))]
+                         (([word[i] for i in rare], pa.binary()), (times[rare], pa.int32()), (new[rare], pa.float64()))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *map(pa.array, (size, known, gain)),
                      pa.array(list(score), pa.list_(pa.float64())), *lists],
@@ -359,15 +366,16 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_path: str) -> D
 
     read = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                   .mapInArrow(run, "doc_id long, n_tokens long, known long, gain double, scores array<double>, "
-                                   "rare array<binary>, times array<int>, new array<float>"), "read_texts")
+                                   "rare array<binary>, times array<int>, new array<double>"), "read_texts")
 
     def rising(i: int) -> Column:
         """log10 of what a rare word adds to the text's probability under kind i."""
-        prior = PRIOR_WORDS * F.greatest(
-            F.greatest(F.coalesce(kinds[i], F.lit(0)) - DISCOUNT, F.lit(0.0)) / sizes[i] + F.col("new") * left[i],
-            F.lit(1e-300))
-        return F.when(F.col("times") == 1, F.log10(prior)).otherwise(F.aggregate(
-            F.sequence(F.lit(0), F.col("times") - 1), F.lit(0.0), lambda a, j: a + F.log10(prior + j)))
+        share = F.greatest(F.coalesce(kinds[i], F.lit(0)) - DISCOUNT, F.lit(0.0)) / sizes[i]
+        rest = F.col("new") + log(left[i])
+        first = log(PRIOR_WORDS) + F.when(share > 0, F.log(share + F.exp(rest))).otherwise(rest)
+        more = F.aggregate(F.sequence(F.lit(1), F.col("times") - 1), F.lit(0.0),
+                           lambda a, j: a + F.log(F.exp(first) + j))
+        return F.when(F.col("times") == 1, first).otherwise(first + more) / log(10)
 
     # Words outside the frequent ones: each is rare, so no key of this join is large.
     rare = read.select("doc_id", F.explode(F.arrays_zip("rare", "times", "new")).alias("r")) \
