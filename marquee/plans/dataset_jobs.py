@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
-from marquee.operators import (catalog, duplicate_films, lookups, personal_picks, rating_checks, ratings,
-                               similar_movies as similarity)
+from marquee.operators import (audience, catalog, duplicate_films, lookups, misspelt_titles, personal_picks,
+                               rating_checks, ratings, similar_movies as similarity, trusted_ratings as trust)
 from marquee.plans import layers, merge, publishing, service
 from marquee.session import stored, work_folder
 from marquee.sources import files, tables
@@ -123,6 +123,11 @@ def match_duplicate_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_films.match_duplicate_movies(_movies(spark, base_dir))
 
 
+def match_misspelt_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of titles of one year that differ by one or two edits."""
+    return misspelt_titles.match_misspelt_titles(_movies(spark, base_dir))
+
+
 # Ratings and gold -------------------------------------------------------------
 
 def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -213,6 +218,20 @@ def validate_rating_log(spark: SparkSession, base_dir: str, root: str | None = N
         .where(~F.col("accepted")).drop("accepted")
 
 
+def audience_by_period(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Different users of each genre per month and per twelve months, from summaries stored in `root`."""
+    path = (root or work_folder(spark, "audience")) + "/users_by_month.parquet"
+    files.write_parquet(audience.audience_summaries(_movies(spark, base_dir), tables.raw_ratings(spark, base_dir)), path)
+    return audience.audience_by_period(spark.read.parquet(path))
+
+
+def trusted_ratings(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Ratings of movies in which users count by how well they agree with the result; writes the users' weights."""
+    trusted, weights = trust.trusted_ratings(_movies(spark, base_dir), tables.raw_ratings(spark, base_dir))
+    files.write_parquet(weights, (root or work_folder(spark, "trusted_ratings")) + "/user_weights.parquet")
+    return trusted
+
+
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten movies most often liked by the same users, for every gold movie."""
     log = tables.raw_ratings(spark, base_dir)
