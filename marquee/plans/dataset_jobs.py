@@ -19,7 +19,7 @@ from marquee.operators import (audience, catalog, duplicate_films, lookups, miss
 from marquee.plans import layers, merge, publishing, service
 from marquee.session import stored, work_folder
 from marquee.sources import files, tables
-from marquee.streaming import catalog_stream, ratings_stream, requests_stream
+from marquee.streaming import catalog_stream, ratings_stream, requests_stream, sessions_stream
 from marquee.streaming.sources import stream_parquet_table
 
 # Arguments of the lookups when run as dataset jobs.
@@ -358,6 +358,13 @@ def stream_movie_analytics(spark: SparkSession, base_dir: str, root: str | None
                                                  f"{root}/checkpoints")
 
 
+def rating_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each user's ratings in sessions, kept by a restartable stream; the stored sessions."""
+    root = root or work_folder(spark, "rating_sessions")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_ratings"), schemas.RAW_RATINGS)
+    return sessions_stream.stream_rating_sessions(spark, source, root, f"{root}/checkpoints")
+
+
 def stream_answer_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Requests answered by a restartable stream; the stored answers."""
     root = root or work_folder(spark, "stream_answers")
