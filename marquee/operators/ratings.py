@@ -134,12 +134,17 @@ def movie_analytics(movies: DataFrame, ratings: DataFrame,
     return gold_from_summary(movies, rating_summary(ratings), min_ratings)
 
 
+def highly_rated(average: Column, count: Column, min_average: float = schemas.RECOMMEND_MIN_AVERAGE,
+                 min_ratings: int = schemas.RECOMMEND_MIN_RATINGS) -> Column:
+    """Whether a movie with this rounded mean and count is in the recommendation pool."""
+    return (average > min_average) & (count > min_ratings)
+
+
 def filter_highly_rated(gold: DataFrame,
                         min_average: float = schemas.RECOMMEND_MIN_AVERAGE,
                         min_ratings: int = schemas.RECOMMEND_MIN_RATINGS) -> DataFrame:
     """The recommendation pool: stored (rounded) mean > 4.0 and count > 50."""
-    return gold.where((F.col("average_rating") > min_average)
-                      & (F.col("num_ratings") > min_ratings))
+    return gold.where(highly_rated(F.col("average_rating"), F.col("num_ratings"), min_average, min_ratings))
 
 
 def analytics_row_count(gold: DataFrame) -> DataFrame:

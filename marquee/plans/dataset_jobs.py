@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import (audience, catalog, duplicate_films, lookups, misspelt_titles, personal_picks,
-                               rating_checks, ratings, similar_movies as similarity, trusted_ratings as trust)
-from marquee.plans import layers, merge, publishing, service
+                               pool_periods, rating_checks, ratings, similar_movies as similarity,
+                               trusted_ratings as trust)
+from marquee.plans import erasure, layers, merge, publishing, service
 from marquee.session import stored, work_folder
 from marquee.sources import files, tables
-from marquee.streaming import catalog_stream, ratings_stream, requests_stream, sessions_stream
+from marquee.streaming import bursts_stream, catalog_stream, ratings_stream, requests_stream, sessions_stream
 from marquee.streaming.sources import stream_parquet_table
 
 # Arguments of the lookups when run as dataset jobs.
@@ -205,6 +206,16 @@ def merge_new_ratings(spark: SparkSession, base_dir: str, root: str | None = Non
     return store.gold()
 
 
+def erase_users(spark: SparkSession, base_dir: str, root: str | None = None, user_ids: DataFrame | None = None
+                ) -> DataFrame:
+    """Gold after the users of `user_ids` are erased from the stored ratings; by default every twentieth user id."""
+    log = tables.raw_ratings(spark, base_dir)
+    store = erasure.RatingStore(spark, root or work_folder(spark, "rating_store"))
+    store.create(_movies(spark, base_dir), log)
+    store.erase(log.select("userId").where(F.col("userId") % 20 == 0) if user_ids is None else user_ids)
+    return store.gold()
+
+
 def validate_rating_log(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The rating log divided into accepted rows and rows with reasons against them; returns the latter.
 
@@ -232,6 +243,11 @@ def trusted_ratings(spark: SparkSession, base_dir: str, root: str | None = None)
     return trusted
 
 
+def recommendable_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each catalog movie entered and left the recommendation pool."""
+    return pool_periods.recommendable_periods(_movies(spark, base_dir), tables.raw_ratings(spark, base_dir))
+
+
 def similar_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten movies most often liked by the same users, for every gold movie."""
     log = tables.raw_ratings(spark, base_dir)
@@ -365,6 +381,13 @@ def rating_sessions(spark: SparkSession, base_dir: str, root: str | None = None)
     return sessions_stream.stream_rating_sessions(spark, source, root, f"{root}/checkpoints")
 
 
+def rating_bursts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Weeks in which unusually many users rated a movie, kept by a restartable stream; the stored bursts."""
+    root = root or work_folder(spark, "rating_bursts")
+    source = stream_parquet_table(spark, tables.table_path(base_dir, "raw_ratings"), schemas.RAW_RATINGS)
+    return bursts_stream.stream_rating_bursts(spark, source, root, f"{root}/checkpoints")
+
+
 def stream_answer_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Requests answered by a restartable stream; the stored answers."""
     root = root or work_folder(spark, "stream_answers")
