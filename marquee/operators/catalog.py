@@ -40,6 +40,21 @@ def invalid_movie_ids(raw: DataFrame) -> DataFrame:
     return raw.select("movieId").where(try_movie_id("movieId").isNull())
 
 
+def catalog_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """movieId and change ('added', 'removed' or 'changed') of each movie whose cleaned rows differ.
+
+    Repeated rows count, their order does not.  Both catalogs are aggregated
+    together by their rows, so an id with very many rows is counted in parts.
+    """
+    rows = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    same = rows.groupBy("movieId", "title", "year", "genres").agg(
+        F.sum("side").alias("more"), F.max(F.col("side") < 0).alias("before"), F.max(F.col("side") > 0).alias("after"))
+    return same.groupBy("movieId").agg(F.max(F.col("more") != 0).alias("differs"), F.max("before").alias("before"),
+                                       F.max("after").alias("after")).where("differs") \
+        .select("movieId", F.when(~F.col("before"), "added").when(~F.col("after"), "removed").otherwise("changed")
+                .alias("change"))
+
+
 def split_title_year(raw: DataFrame) -> DataFrame:
     """raw_title as stored, next to the cleaned title and the release year."""
     title = F.coalesce(F.col("title"), F.lit(""))
