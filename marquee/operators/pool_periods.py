@@ -9,8 +9,8 @@ from marquee.functions import round_rating
 from marquee.operators.ratings import counted_ratings_at, highly_rated, sum_columns, summary_from_sums
 
 SUMS = ("rating_sum", "rating_rest", "num_ratings")
-# A day holds at most 86,400 different seconds, however many ratings a movie gets.
-DAY = 86400
+# Running totals start anew in each period of 64 days, so that no task sorts all ratings of a popular movie.
+PERIOD = 64 * 86400
 
 
 def _inside(sums: DataFrame, *keep: str) -> DataFrame:
@@ -23,25 +23,25 @@ def pool_changes(ratings: DataFrame) -> DataFrame:
     """movieId, timestamp, num_ratings, inside: each second after which a movie is newly in or out of the pool.
 
     Ratings are added up by second, and running totals are taken in two
-    steps: over the days of a movie, then over the seconds of each day.  So
+    steps: over the periods of a movie, then over the seconds of each.  So
     a movie with a large share of all ratings is spread over many tasks.
     """
     counted = counted_ratings_at(ratings).where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull()) \
-        .withColumn("day", F.floor(F.col("timestamp") / DAY))
-    earlier_days = Window.partitionBy("movieId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    mornings = counted.groupBy("movieId", "day").agg(*sum_columns()).select(
-        "movieId", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(c) for c in SUMS])
-    mornings = _inside(mornings.select("*", *[F.col(c).alias(f"morning_{c}") for c in SUMS]),
-                       "day", *[f"morning_{c}" for c in SUMS]) \
-        .drop("average_rating", "num_ratings").withColumnRenamed("inside", "morning_inside")
-
-    by_second = Window.partitionBy("movieId", "day").orderBy("timestamp")
+        .withColumn("period", F.floor(F.col("timestamp") / PERIOD))
+    earlier = Window.partitionBy("movieId").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.groupBy("movieId", "period").agg(*sum_columns()).select(
+        "movieId", "period", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in SUMS])
+    starts = _inside(starts.select("*", *[F.col(c).alias(f"start_{c}") for c in SUMS]),
+                     "period", *[f"start_{c}" for c in SUMS]) \
+        .drop("average_rating", "num_ratings").withColumnRenamed("inside", "start_inside")
+
+    by_second = Window.partitionBy("movieId", "period").orderBy("timestamp")
     so_far = by_second.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = counted.groupBy("movieId", "day", "timestamp").agg(*sum_columns()).join(mornings, ["movieId", "day"]) \
-        .select("movieId", "day", "timestamp", "morning_inside",
-                *[(F.col(f"morning_{c}") + F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(c) for c in SUMS])
-    return _inside(totals, "day", "timestamp", "morning_inside") \
-        .withColumn("before", F.coalesce(F.lag("inside").over(by_second), "morning_inside")) \
+    totals = counted.groupBy("movieId", "period", "timestamp").agg(*sum_columns()).join(starts, ["movieId", "period"]) \
+        .select("movieId", "period", "timestamp", "start_inside",
+                *[(F.col(f"start_{c}") + F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(c) for c in SUMS])
+    return _inside(totals, "period", "timestamp", "start_inside") \
+        .withColumn("before", F.coalesce(F.lag("inside").over(by_second), "start_inside")) \
         .where(F.col("inside") != F.col("before")).select("movieId", "timestamp", "num_ratings", "inside")
 
 
