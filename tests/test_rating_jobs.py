@@ -31,6 +31,25 @@ def test_pairs_of_a_user_with_many_likes_are_counted_once(spark, block):
     assert found == expected
 
 
+@pytest.mark.parametrize("popular", [0, 4, 100])
+def test_similar_movies_are_those_of_comparing_all(spark, monkeypatch, popular):
+    monkeypatch.setattr(similar_movies, "COUNTED_TOGETHER", 50)
+    likes = {(u, m) for u in range(12) for m in range(1, 40) if (u * u + m * m) % (m % 5 + 2) == 0}
+    fans = {m: {u for u, x in likes if x == m} for m in range(1, 40)}
+    expected = set()
+    for m, own in fans.items():
+        near = sorted((-len(own & f) / len(own | f), o, len(own & f)) for o, f in fans.items() if o != m and own & f)
+        expected |= {(m, i + 1, o, n, -s) for i, (s, o, n) in enumerate(near[:3])}
+    log = spark.createDataFrame([(u, m, 5.0, 0) for u, m in sorted(likes)], RATINGS)
+    found = similar_movies.similar_movies(log.select("movieId").distinct(), log, 3, popular)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_few_pairs_leave_the_counting_tasks(spark):
+    likes = spark.createDataFrame([(1, p) for p in range(1, 301)], "userId long, place int")
+    assert similar_movies._candidates(likes, 4, 300, 10).count() == 300 * 10
+
+
 def test_means_keep_all_digits(spark):
     values = {1: [1e-10], 2: [1 / 3] * 3, 3: [1e300, -1e300, 4.5], 4: [3.7, 0.1, 5.0], 5: [float("inf")], 6: [None], 7: [0.0]}
     rows = [(1, m, r, 0) for m, own in values.items() for r in own]
