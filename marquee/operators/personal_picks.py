@@ -23,7 +23,8 @@ MOVIE_PRIOR, USER_PRIOR, TASTE_PRIOR = 5, 5, 30
 # Genres that users can have a taste for: the most frequent ones.
 GENRES = 32
 # Movies that are sent to all tasks at a time, and users scored together there.
-MOVIE_BLOCK, USER_BLOCK = 100_000, 64
+MOVIE_BLOCK, USER_BLOCK = 1_000_000, 64
+PREDICTIONS = "userId long, movieId long, predicted_rating double, held_out_rating double"
 
 
 def recommend_for_every_user(movies: DataFrame, ratings: DataFrame, until: int, k: int = 10,
@@ -68,10 +69,12 @@ def recommend_for_every_user(movies: DataFrame, ratings: DataFrame, until: int,
     profiles = stored(users.join(tastes, "userId", "left").join(later, "userId", "left"), "user_profiles")
 
     blocks = -(-facts.movies // MOVIE_BLOCK)
-    described = usual.join(genres, "movieId", "left")
+    described = stored(usual.join(genres, "movieId", "left").select(
+        "movieId", "usual", F.sort_array("places").alias("places"),
+        F.pmod(F.xxhash64("movieId"), F.lit(blocks)).alias("block")), "described_movies")
     parts = []
     for block in range(blocks):
-        own = described.where(F.pmod(F.xxhash64("movieId"), F.lit(blocks)) == block).toArrow().sort_by("movieId")
+        own = described.where(F.col("block") == block).drop("block").toArrow().sort_by("movieId")
         parts.append(_best_of_block(profiles, own, mean, k))
     found = parts[0]
     for part in parts[1:]:
@@ -86,48 +89,92 @@ def recommend_for_every_user(movies: DataFrame, ratings: DataFrame, until: int,
 def _best_of_block(profiles: DataFrame, movies: pa.Table, mean: float, k: int) -> DataFrame:
     """Each user's k best predictions among some movies, and those for movies rated later.
 
+    Not every movie is scored for every user: the work for a user grows with
+    the number of different sets of genres, not with that of movies.
+
     Anything better than a later rated movie that is not among the user's k
     best is left out, which does not change which rows are.
     """
-    ids = movies["movieId"].to_numpy()
-    features = np.zeros((GENRES + 1, len(ids)))
+    if not len(movies):
+        return profiles.sparkSession.createDataFrame([], PREDICTIONS)
+    ids, usual = movies["movieId"].to_numpy(), mean + movies["usual"].to_numpy()
+    # Movies with the same genres differ only by what is usual for them, so each user's order of them is the same.
+    kinds: dict[tuple[int, ...], int] = {}
+    kind = np.array([kinds.setdefault(tuple(p or ()), len(kinds)) for p in movies["places"].to_pylist()], np.int32)
+    features = np.zeros((GENRES + 1, len(kinds)))
     features[0] = 1
-    for i, places in enumerate(movies["places"].to_pylist()):
-        for place in places or ():
+    for places, i in kinds.items():
+        for place in places:
             features[1 + place, i] = 1 / len(places)
-    sent = profiles.sparkSession.sparkContext.broadcast((ids, mean + movies["usual"].to_numpy(), features))
+    order = np.lexsort((ids, -usual, kind)).astype(np.int32)
+    starts = np.searchsorted(kind[order], np.arange(len(kinds) + 1))
+    # The k best movies of each kind; where it has fewer, a place behind all movies.
+    at = starts[:-1, None] + np.arange(k)
+    heads = np.where(at < starts[1:, None], np.append(order, 0)[np.minimum(at, len(ids))], len(ids))
+    sent = profiles.sparkSession.sparkContext.broadcast((ids, np.append(usual, -np.inf), kind, features, order, starts, heads))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, usual, features = sent.value
-
-        def place(wanted: list[int]) -> np.ndarray:
-            at = np.minimum(np.searchsorted(ids, wanted), max(len(ids) - 1, 0))
-            return np.where(ids[at] == wanted, at, -1) if len(wanted) and len(ids) else np.full(len(wanted), -1)
-
+        ids, usual, kind, features, order, starts, heads = sent.value
+        top = usual[heads[:, 0]]
+
+        def lists(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+            """The row of every element, and the elements."""
+            return np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy()), column.flatten()
+
+        def place(rows: np.ndarray, wanted: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Which of the wanted movies are here, their places, and where each row's begin."""
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            here = np.flatnonzero(ids[at] == wanted)
+            return here, at[here], np.searchsorted(rows[here], np.arange(count + 1))
+
+        def best_unseen(tastes: np.ndarray, seen: np.ndarray) -> list[int]:
+            """The k best movies that are not in `seen`, looked for only in kinds that can have one."""
+            promise = tastes + top
+            some = np.argpartition(-promise, 2 * k)[:2 * k] if len(promise) > 2 * k else np.arange(len(promise))
+            scores = np.where(seen[heads[some]], -np.inf, tastes[some, None] + usual[heads[some]]).ravel()
+            edge = -np.partition(-scores, k - 1)[k - 1]
+            able = np.flatnonzero(promise >= edge)
+            hidden = seen[heads[able]]
+            found = [heads[able][~hidden]]
+            # Where some of a kind's best are seen, others move up.
+            for i in able[hidden.any(axis=1) & (starts[able + 1] - starts[able] > k)].tolist():
+                begin, end, missing, step = starts[i] + k, starts[i + 1], int(seen[heads[i]].sum()), k
+                while begin < end and missing > 0 and tastes[i] + usual[order[begin]] >= edge:
+                    part = order[begin:min(begin + step, end)]
+                    part = part[~seen[part]]
+                    found.append(part)
+                    begin, step, missing = begin + step, 2 * step, missing - len(part)
+            taken = np.concatenate(found)
+            return taken[np.lexsort((ids[taken], -(tastes[kind[taken]] + usual[taken])))[:k]].tolist()
+
+        seen = np.zeros(len(ids) + 1, bool)
+        seen[-1] = True
         for part in (b.slice(i, USER_BLOCK) for b in batches for i in range(0, len(b), USER_BLOCK)):
-            rows = part.to_pylist()
-            profile = np.zeros((len(rows), len(features)))
-            for i, row in enumerate(rows):
-                profile[i, 0] = row["own"]
-                for t in row["tastes"] or ():
-                    profile[i, 1 + t["place"]] = t["taste"]
+            profile = np.zeros((len(part), len(features)))
+            profile[:, 0] = part.column("own").to_numpy()
+            row, tastes = lists(part.column("tastes"))
+            places, taste = tastes.flatten()
+            profile[row, 1 + places.to_numpy()] = taste.to_numpy()
+            row, known = lists(part.column("seen"))
+            _, known, known_from = place(row, known.to_numpy(), len(part))
+            row, later = lists(part.column("later"))
+            movie, rating = later.flatten()
+            here, held, held_from = place(row, movie.to_numpy(), len(part))
+            rating = rating.to_numpy(zero_copy_only=False)[here]
             out = []
-            for row, predicted in zip(rows, profile @ features + usual):
-                seen = place(row["seen"])
-                open_to = np.ones(len(ids), bool)
-                open_to[seen[seen >= 0]] = False
-                later = {int(i): t["rating"] for i, t in
-                         zip(place([t["movieId"] for t in row["later"] or ()]), row["later"] or ()) if i >= 0 and open_to[i]}
-                free = np.flatnonzero(open_to)
-                if len(free) > k:
-                    edge = -np.partition(-predicted[free], k - 1)[k - 1]
-                    free = free[predicted[free] >= edge]
-                best = free[np.lexsort((ids[free], -predicted[free]))[:k]].tolist()
-                out += [(row["userId"], int(ids[i]), float(predicted[i]), later.get(i)) for i in dict.fromkeys([*best, *later])]
+            for i, (user, tastes) in enumerate(zip(part.column("userId").to_pylist(), profile @ features)):
+                own = known[known_from[i]:known_from[i + 1]]
+                seen[own] = True
+                rated = slice(held_from[i], held_from[i + 1])
+                later = {m: r for m, r in zip(held[rated].tolist(), rating[rated].tolist()) if not seen[m]}
+                best = best_unseen(tastes, seen)
+                seen[own] = False
+                out += [(user, int(ids[m]), float(tastes[kind[m]] + usual[m]), later.get(m))
+                        for m in dict.fromkeys([*best, *later])]
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
                 names=["userId", "movieId", "predicted_rating", "held_out_rating"])
 
     return profiles.select("userId", "own", "seen", "tastes", "later") \
-        .mapInArrow(score, "userId long, movieId long, predicted_rating double, held_out_rating double")
+        .mapInArrow(score, PREDICTIONS)

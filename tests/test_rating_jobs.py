@@ -84,6 +84,24 @@ def test_picks_do_not_depend_on_blocks(spark, data_root, monkeypatch):
     assert rows() == whole
 
 
+def test_picks_are_those_of_scoring_every_movie(spark):
+    """Also for users who know most of the best movies; in eighths, so that many predictions are equal."""
+    movies = [(m, (m * 7 % 16) / 8, [[], [0], [1], [0, 1], None][m % 5]) for m in range(1, 200)]
+    users = [(u, u / 8, [m for m, usual, places in movies if usual >= 2 - u / 4 and (places or [u % 2])[0] == u % 2],
+              [(0, u % 3 / 4), (1, 0.5)] if u else None, [(m, 3.0) for m in range(u, 400, 37)] or None) for u in range(9)]
+    expected = set()
+    for u, own, seen, tastes, later in users:
+        worth = {m: 3 + usual + own + sum(dict(tastes or {}).get(p, 0) for p in places or ()) / len(places or [0])
+                 for m, usual, places in movies if m not in seen}
+        best = sorted(worth, key=lambda m: (-worth[m], m))[:4]
+        expected |= {(u, m, worth[m], dict(later).get(m)) for m in {*best, *dict(later)} & set(worth)}
+    profiles = spark.createDataFrame(users, "userId long, own double, seen array<long>, "
+                                     "tastes array<struct<place int, taste double>>, "
+                                     "later array<struct<movieId long, rating double>>")
+    table = spark.createDataFrame(movies, "movieId long, usual double, places array<int>").toArrow()
+    assert {tuple(r) for r in personal_picks._best_of_block(profiles, table, 3.0, 4).collect()} == expected
+
+
 def test_replayed_answers_are_those_of_their_time(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     answers = dataset_jobs.replay_requests_on_published_gold(spark, folder, scratch).collect()
