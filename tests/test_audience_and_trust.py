@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import audience, misspelt_titles
-from marquee.operators.trusted_ratings import trusted_ratings
+from marquee.operators.trusted_ratings import latest_ratings, trusted_ratings
 from marquee.plans import dataset_jobs
 from marquee.sources import tables
 
@@ -142,3 +142,12 @@ def test_careless_users_weigh_less(spark):
                for r in trusted.collect())
     assert weights.orderBy("weight").first().userId == 99
     assert trusted_ratings(movies, spark.createDataFrame([], RATINGS))[0].count() == 0
+
+
+def test_ratings_of_a_popular_movie_are_dealt_by_user(spark):
+    log = spark.createDataFrame([(u, m, 4.0, u) for u in range(20) for m in (1, 2)], RATINGS)
+    latest = latest_ratings(spark.createDataFrame([(1,)], "movieId long"), log)
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    # The join, which is by movie, gets the ratings after they are summed up by user and movie.
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [userId")
+    assert latest.count() == 20
