@@ -75,6 +75,25 @@ def test_long_near_duplicates_match_brute_force(spark):
     assert found == brute_force_groups(rows) and len({c for _, c in found.values()}) > 14
 
 
+def test_texts_that_share_a_passage_are_not_paired(spark, monkeypatch):
+    rnd = random.Random(4)
+    # Made-up texts in fours: each four share 20 words in a row, and nothing else.
+    passages = [[f"p{rnd.random()}" for _ in range(20)] for _ in range(60)]
+    rows = [(4 * i + k, " ".join(passage + [f"v{rnd.random()}" for _ in range(40)]))
+            for i, passage in enumerate(passages) for k in range(4)]
+    compared, all_pairs = [], ngram_join._all_pairs
+
+    def counted(entries):
+        pairs = all_pairs(entries)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(ngram_join, "_all_pairs", counted)
+    found = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id = component_id").count() == len(rows)
+    assert compared == [0]
+
+
 def test_packing_covers_every_id_once(docs):
     encode = word_tokens(TOKENIZER).encode
     pieces = retrieval_packing.pack(docs, TOKENIZER, window=256).toPandas()
