@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marquee import schemas
 from marquee.operators.ratings import sum_columns, summary_from_sums
+from marquee.session import stored
 from marquee.sources.files import empty_table
 from marquee.streaming.changelog import ChangeLog
 from marquee.streaming.sources import run
@@ -37,13 +38,16 @@ def _added() -> list[Column]:
     return [F.sum(f.name).cast(f.dataType).alias(f.name) for f in SUMS]
 
 
-def ratings_by_user(ratings: DataFrame) -> DataFrame:
-    """Rating sums for each movie, week (from Monday, UTC) and user."""
-    counted = ratings.select("userId", "movieId", "rating", "timestamp") \
+def _counted(ratings: DataFrame) -> DataFrame:
+    return ratings.select("userId", "movieId", "rating", "timestamp") \
         .where(F.col("movieId").isNotNull() & F.col("timestamp").isNotNull()
                & F.col("rating").isNotNull() & ~F.isnan("rating"))
+
+
+def ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """Rating sums for each movie, week (from Monday, UTC) and user."""
     week = F.floor((F.floor(F.col("timestamp") / 86400) + 3) / 7)
-    return counted.groupBy(F.struct("movieId", week.alias("week")).alias("movie_week"), "userId").agg(*sum_columns())
+    return _counted(ratings).groupBy(F.struct("movieId", week.alias("week")).alias("movie_week"), "userId").agg(*sum_columns())
 
 
 def find_bursts(by_user: DataFrame, min_users: int = MIN_USERS, factor: float = FACTOR) -> DataFrame:
@@ -53,6 +57,8 @@ def find_bursts(by_user: DataFrame, min_users: int = MIN_USERS, factor: float =
     than `factor` times as many as in the mean of the 52 weeks before, weeks
     without ratings included.  Consecutive busy weeks form one burst.  A movie
     has one row for each week in the windows here, however many users rate it.
+    The busy weeks are stored before their users are looked up: they are few,
+    so Spark can send them to the ratings instead of shuffling all of these.
     """
     weeks = by_user.groupBy("movie_week").agg(F.count("userId").alias("num_users")).select("movie_week.*", "num_users")
     by_week = Window.partitionBy("movieId").orderBy("week")
@@ -61,8 +67,8 @@ def find_bursts(by_user: DataFrame, min_users: int = MIN_USERS, factor: float =
         .where((F.col("num_users") >= min_users) & (F.col("num_users") * WEEKS_BEFORE > F.col("before") * factor)) \
         .withColumn("run", F.col("week") - F.row_number().over(by_week))
     of_run = Window.partitionBy("movieId", "run")
-    busy = busy.select(F.struct("movieId", "week").alias("movie_week"), F.min("week").over(of_run).alias("first"),
-                       F.max("week").over(of_run).alias("last"))
+    busy = stored(busy.select(F.struct("movieId", "week").alias("movie_week"), F.min("week").over(of_run).alias("first"),
+                              F.max("week").over(of_run).alias("last")), "busy_weeks")
     # A user who rates in several weeks of a burst is one user.
     users = by_user.join(busy, "movie_week") \
         .groupBy(F.col("movie_week.movieId").alias("movieId"), "first", "last", "userId").agg(*_added())
@@ -92,9 +98,12 @@ def stream_rating_bursts(spark: SparkSession, source: DataFrame, root: str, chec
             known = known.join(changed.select("movie_week").distinct(), "movie_week", "left_semi")
             changed = changed.unionByName(known).groupBy("movie_week", "userId").agg(*_added())
         by_user.write(changed, batch_id)
-        movies = ratings_by_user(batch).select("movie_week.movieId").distinct()
-        own = by_user.read(before=batch_id + 1).withColumn("movieId", F.col("movie_week.movieId")) \
-            .join(movies, "movieId", "left_semi").drop("movieId")
+        movies = _counted(batch).select("movieId").distinct()
+        own = by_user.read(before=batch_id + 1)
+        if known is not None:
+            # Before, there was nothing but this batch.
+            own = own.withColumn("movieId", F.col("movie_week.movieId")) \
+                .join(movies, "movieId", "left_semi").drop("movieId")
         reported.write(movies.join(find_bursts(own, min_users, factor), "movieId", "left"), batch_id)
 
     run(source.writeStream.foreachBatch(update)

@@ -56,6 +56,9 @@ class ChangeLog:
         ids = self._batches(before)
         if not ids:
             return None
+        if len(ids) == 1:
+            # No later batch can hold newer rows, so no key has to be looked up.
+            return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={ids[0]}")
         parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={b}")
                  .withColumn("_batch", F.lit(b).cast("long")) for b in ids]
         rows = reduce(DataFrame.unionByName, parts)

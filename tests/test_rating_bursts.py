@@ -6,8 +6,10 @@ from datetime import date, timedelta
 import pytest
 
 from marquee import schemas
-from marquee.streaming.bursts_stream import stream_rating_bursts
+from marquee.streaming.bursts_stream import find_bursts, ratings_by_user, stream_rating_bursts
+from marquee.streaming.changelog import ChangeLog
 from marquee.streaming.sources import stream_table
+from tests.test_plans import plan
 
 WEEK = 7 * 86400
 MONDAY = 1_000_080_000 - 1_000_080_000 % WEEK + 4 * 86400
@@ -57,3 +59,19 @@ def test_late_ratings_correct_reported_bursts(spark, tmp_path, compact_every):
         assert rows == plain_bursts(seen, 3, 2)
         reported.append({r.first_week for r in found if r.movieId == 2})
     assert reported[0] - reported[1]
+
+
+def test_a_single_batch_is_read_without_a_join(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), "id", spark.range(0).schema)
+    log.write(spark.range(5), 0)
+    assert "Join" not in plan(log.read())
+    log.write(spark.range(3, 8), 1)
+    assert sorted(r.id for r in log.read().collect()) == list(range(8))
+
+
+def test_users_of_busy_weeks_are_found_without_shuffling_all_ratings(spark, tmp_path):
+    crowd = [(u, m, 3.0, MONDAY + m * WEEK) for m in range(3) for u in range(6)]
+    ratings_by_user(spark.createDataFrame(crowd, schemas.RAW_RATINGS)).write.parquet(f"{tmp_path}/by_user")
+    found = find_bursts(spark.read.parquet(f"{tmp_path}/by_user"))
+    assert "SortMergeJoin" not in plan(found) and "Window" not in plan(found)
+    assert {(r.movieId, r.num_users) for r in found.collect()} == {(0, 6), (1, 6), (2, 6)}
