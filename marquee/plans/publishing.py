@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,26 @@ def first_of_month(seconds: Column) -> Column:
     return F.unix_date(F.trunc(day, "month")).cast("long") * 86400
 
 
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(v).cast("long") for v in values])
+
+
+def running_totals(ratings: DataFrame, moments: list[int]) -> DataFrame:
+    """Rating sums of every movie at the ascending `moments`, of the ratings made before each.
+
+    One row for each time they change: they hold from the moment `since` up to
+    the moment `until`, where the next row begins, or to the end where it is
+    null.  A movie that is rated no more thus has no row for later moments.
+    """
+    counted_from = F.array_min(F.filter(_longs(moments), lambda m: m > F.col("timestamp")))
+    sums = counted_ratings_at(ratings).where(F.col("timestamp") < moments[-1]) \
+        .groupBy("movieId", counted_from.alias("since")).agg(*sum_columns())
+    by_since = Window.partitionBy("movieId").orderBy("since")
+    until_now = by_since.rowsBetween(Window.unboundedPreceding, 0)
+    return sums.select("movieId", "since", F.lead("since").over(by_since).alias("until"),
+                       *[F.sum(c).over(until_now).alias(c) for c in ("rating_sum", "rating_rest", "num_ratings")])
+
+
 class PublishedGold:
     """Monthly versions of the gold table under `root` (see module doc)."""
 
@@ -58,22 +78,17 @@ class PublishedGold:
     def publish(self, movies: DataFrame, ratings: DataFrame, moments: list[int]) -> None:
         """Publish the versions of `moments` that are not yet there.
 
-        The log is read once: its ratings are summed by movie and by the first
-        version that counts them, and each version adds up these few sums.
+        The log is read once.  A movie's totals are copied to all versions that
+        they hold for only when these are written (see running_totals).
         """
         new = sorted(set(moments) - {r.published_at for r in self.versions().collect()})
         if not new:
             return
-        every = F.array(*[F.lit(m).cast("long") for m in new])
-        sums = counted_ratings_at(ratings).where(F.col("timestamp") < new[-1]) \
-            .groupBy("movieId", F.array_min(F.filter(every, lambda m: m > F.col("timestamp"))).alias("since")) \
-            .agg(*sum_columns())
-        by_version = sums.withColumn("published_at", F.explode(F.filter(every, lambda m: m >= F.col("since")))) \
-            .groupBy("movieId", "published_at") \
-            .agg(*[F.sum(c).alias(c) for c in ("rating_sum", "rating_rest", "num_ratings")])
+        totals = running_totals(ratings, new)
+        counted = F.filter(_longs(new), lambda m: (m >= F.col("since")) & (F.col("until").isNull() | (m < F.col("until"))))
+        gold = gold_from_summary(movies, summary_from_sums(totals, "since", "until"), keep=("since", "until"))
         folder = f"{self.root}/gold/{uuid.uuid4().hex}"
-        files.write_parquet(gold_from_summary(movies, summary_from_sums(by_version, "published_at"),
-                                              keep=("published_at",)), folder)
+        files.write_parquet(gold.withColumn("published_at", F.explode(counted)).drop("since", "until"), folder)
         counts = {r.published_at: r["count"] for r in
                   self.spark.read.parquet(folder).groupBy("published_at").count().collect()}
         rows = [(m, counts.get(m, 0), folder) for m in new]

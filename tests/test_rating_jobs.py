@@ -124,6 +124,15 @@ def test_replayed_answers_are_those_of_their_time(spark, data_root, scratch):
     assert set(again) == set(answers)
 
 
+def test_totals_have_no_row_for_moments_that_change_nothing(spark):
+    log = spark.createDataFrame([(1, 7, 4.0, 5), (2, 7, 3.0, 9), (3, 7, 5.0, 10), (4, 7, 1.0, 39), (1, 8, 2.0, 21), (2, 8, 1.0, 40)],
+                                RATINGS)
+    found = publishing.running_totals(log, [10, 20, 30, 40]).select("movieId", "since", "until", F.col("rating_sum").cast("double"),
+                                                                    "num_ratings")
+    assert {tuple(r) for r in found.collect()} == {(7, 10, 20, 7.0, 2), (7, 20, 40, 12.0, 3), (7, 40, None, 13.0, 4),
+                                                   (8, 30, None, 2.0, 1)}
+
+
 def test_a_missing_catalog_has_no_report(spark, tmp_path):
     assert dataset_jobs.genre_distribution(spark, str(tmp_path)).count() == 0
 
