@@ -44,6 +44,15 @@ def _keys(shifted: bool) -> Column:
     return F.explode(F.array_distinct(F.array_compact(F.array(*found))))
 
 
+def _odd_characters(title: str) -> Column:
+    """Which characters a title has an odd number of times, as 64 bits that several characters may share.
+
+    An edit flips two bits at most, which rules out most pairs quickly.
+    """
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(c), F.lit(64)).cast("int"))
+    return F.aggregate(F.split(title, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
 def match_misspelt_titles(movies: DataFrame, block: int = BLOCK) -> DataFrame:
     """Pairs of different titles of one year that few edits turn into each other.
 
@@ -53,32 +62,36 @@ def match_misspelt_titles(movies: DataFrame, block: int = BLOCK) -> DataFrame:
     not matter; titles without a year, and empty ones, match nothing.
 
     Every title gets a few keys, whatever its length, and only titles that
-    share one are compared.  A key that very many titles have is dealt into
-    blocks, so that no task compares all of them.
+    share one are compared, in the join that finds them: very many titles can
+    share a word, so only pairs that match are kept and shuffled.  A key that
+    very many titles have is dealt into blocks, so that no task compares all
+    of them.
     """
     titles = stored(
         movies.where(F.col("year").isNotNull() & (F.col("title") != ""))
         .groupBy("year", F.lower(single_spaces("title")).alias("title"))
         .agg(F.sort_array(F.collect_set("movieId")).alias("ids"))
-        .select(F.monotonically_increasing_id().alias("id"), "year", "title", F.length("title").alias("length"), "ids"),
+        .select(F.monotonically_increasing_id().alias("id"), "year", "title", F.length("title").alias("length"),
+                _odd_characters("title").alias("odd"), "ids"),
         "titles")
-    held = titles.select("id", _keys(False).alias("key"))
-    blocks = held.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    held = held.join(blocks, "key").select("key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
-                                           F.col("id").alias("x"))
-    looking = titles.select(F.col("id").alias("y"), _keys(True).alias("key")).join(blocks, "key") \
-        .select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "y")
-    pairs = looking.join(held, ["key", "block"]).where("x != y") \
-        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    keyed = titles.select("id", "year", "title", "length", "odd", _keys(False).alias("key"))
+    blocks = keyed.groupBy("key").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    held = keyed.join(blocks, "key").select(
+        "year", "key", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.col("id").alias("x"),
+        F.col("title").alias("held_title"), F.col("length").alias("held_length"), F.col("odd").alias("held_odd"))
+    looking = titles.select("id", "year", "title", "length", "odd", _keys(True).alias("key")).join(blocks, "key") \
+        .select("year", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                F.col("id").alias("y"), "title", "length", "odd")
+    num_edits = F.levenshtein("title", "held_title", MAX_EDITS)
+    pairs = looking.join(held, ["year", "key", "block"]) \
+        .where((F.col("x") != F.col("y")) & (F.bit_count(F.col("odd").bitwiseXOR(F.col("held_odd"))) <= 2 * MAX_EDITS)) \
+        .where((num_edits > 0) & (num_edits <= _edits(F.least("length", "held_length")))) \
+        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), num_edits.alias("num_edits")).distinct()
 
     def side(id_name: str, name: str) -> DataFrame:
-        return titles.select(F.col("id").alias(id_name), F.struct("title", "ids").alias(name), F.col("year").alias(f"{name}_year"))
-
-    first, second = F.least("one", "other"), F.greatest("one", "other")
-    return pairs.join(side("x", "one"), "x").join(side("y", "other"), "y").where("one_year = other_year") \
-        .select(F.col("one_year").alias("year"), first.alias("a"), second.alias("b")) \
-        .withColumn("num_edits", F.levenshtein("a.title", "b.title", MAX_EDITS)) \
-        .where((F.col("num_edits") > 0)
-               & (F.col("num_edits") <= _edits(F.least(F.length("a.title"), F.length("b.title"))))) \
+        return titles.select(F.col("id").alias(id_name), "year", F.struct("title", "ids").alias(name))
+
+    return pairs.join(side("x", "one"), "x").join(side("y", "other").drop("year"), "y") \
+        .select("year", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "num_edits") \
         .select("year", F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"), "num_edits",
                 F.col("a.ids").alias("movieIds_a"), F.col("b.ids").alias("movieIds_b"))

@@ -1,6 +1,7 @@
 """Misspelt titles, audiences and trusted ratings against plain versions of themselves."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date
 
@@ -11,6 +12,7 @@ from marquee.operators import audience, misspelt_titles
 from marquee.operators.trusted_ratings import latest_ratings, trusted_ratings
 from marquee.plans import dataset_jobs
 from marquee.sources import tables
+from tests.test_plans import plan
 
 MOVIES = "movieId long, title string, year int, genres array<string>"
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -65,6 +67,15 @@ def test_misspelt_titles_are_those_of_comparing_all(spark, block):
     assert found(misspelt_titles.match_misspelt_titles(spark.createDataFrame(rows + rows[:9], MOVIES), block)) == expected
 
 
+def test_only_matching_titles_leave_the_join_that_compares_them(spark):
+    # Made up: all share their beginning, and two differ by characters that take four bytes each.
+    titles = [f"The Silent {w}" for w in ("Harbor", "Harbour", "Garden", "Mirror", "\U0001F600\U0001F601", "\U0001F602\U0001F603")]
+    rows = [(i, title, 1990, ["Drama"]) for i, title in enumerate(titles)]
+    matches = misspelt_titles.match_misspelt_titles(spark.createDataFrame(rows, MOVIES))
+    assert re.search(r"Join \[[^\n]*block[^\n]*levenshtein", plan(matches))
+    assert found(matches) == misspelt(rows) and len(misspelt(rows)) == 2
+
+
 def test_misspelt_titles_of_whole_catalogs(spark, data_root):
     for sample in ("odd", "sf0.01"):
         movies = dataset_jobs.clean_movies(spark, f"{data_root}/{sample}")
