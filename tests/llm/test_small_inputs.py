@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,35 @@ def test_cached_tokens_equal_the_tokenizer():
             tokens.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_equal_the_tokenizer():
+    tokens = word_tokens(TOKENIZER)
+    # Made-up texts with each character up to U+0300.
+    texts = [None, "", *(f"a{chr(i)}b1{chr(i)},{chr(i)} 'S don't{chr(i)}LL <|endoftext|>" for i in range(0x300))]
+    for text, own in zip(texts, tokens.encode_all(pa.array(texts)), strict=True):
+        assert own.tolist() == tokens.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_neighbours_are_ordered_by_all_their_common_terms():
+    rnd = np.random.default_rng(3)
+    ids = [np.minimum(rnd.zipf(1.3, 80), 500).astype(np.uint32) for _ in range(60)]
+    frequencies = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=501)
+    corpus = retrieval_packing.Corpus(60, 80.0, frequencies)
+
+    def score(i):
+        terms, counts = np.unique(ids[i], return_counts=True)
+        shared = np.isin(terms, ids[0])
+        counts = counts[shared]
+        return (corpus.idf(terms[shared]) * counts * 2.2 / (counts + 1.2)).sum()
+
+    scores = np.array([score(i) for i in retrieval_packing.Shard(ids, corpus).neighbours(0)])
+    assert len(scores) == 60 and (np.diff(scores) < 1e-4).all()
+
+
+def test_packing_reads_the_stored_ids_once(docs):
+    plan = retrieval_packing.pack(docs, TOKENIZER)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_sources_come_near_their_targets(docs):
     found = source_mixing.sample_copies(docs).toPandas()
     total = found["size"].sum()
