@@ -62,3 +62,15 @@ def test_scores_are_the_probabilities_of_whole_texts(spark, monkeypatch, frequen
     scores = [r.score for r in sorted(found)]
     assert scores == pytest.approx([text_score(t, training, *learned[0]) for t in texts], rel=1e-9)
     assert scores[4] < scores[3] < 0 and len(set(scores)) == len(texts)
+
+
+def test_subwords_are_found_and_most_other_strings_ruled_out_at_once():
+    rnd = np.random.default_rng(4)
+    # Made-up subwords, so many that several share a slot.
+    pieces = list(dict.fromkeys((rnd.bytes(4), bool(i % 2)) for i in range(40_000)))
+    vocabulary = model.Vocabulary(pieces)
+    codes = np.array([vocabulary._code(*p) for p in pieces], np.uint64)
+    assert vocabulary.find(codes).tolist() == list(range(512, 512 + len(pieces)))
+    others = np.array([vocabulary._code(rnd.bytes(5), False) for _ in range(20_000)], np.uint64)
+    assert (vocabulary.find(others) == -1).all()
+    assert vocabulary.possible(codes).all() and vocabulary.possible(others).mean() < 0.1
